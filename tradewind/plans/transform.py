@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradewind.functions import indicators as ind
@@ -229,3 +229,49 @@ def latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def signals_since(spark: SparkSession, tables_dir: str, after: dt.date = DEFAULT_AFTER) -> DataFrame:
     return signals.signals_since(build_signals(spark, tables_dir), after)
+
+
+# -- incremental rebuild ----------------------------------------------------
+
+def history_before(staged: DataFrame, after: dt.date, rows: int = metrics.LONGEST_WINDOW - 1,
+                   salts: int = 64) -> DataFrame:
+    """Each symbol's last ``rows`` staged price rows on or before ``after``.
+
+    A two-phase top-n: first per (symbol, salt) and then per symbol over the
+    survivors, so a symbol with a very long history is ranked by many tasks.
+    Only the ordering columns are needed to rank; NULL symbols form one series.
+    """
+    old = staged.where(F.col("trade_date") <= F.lit(after))
+    newest_first = [F.col("trade_date").desc(), F.col("extracted_at").desc(), F.col("fact_id").desc()]
+    salted = old.withColumn("_salt", F.pmod(F.xxhash64("fact_id"), F.lit(salts)))
+    w1 = Window.partitionBy("stock_symbol", "_salt").orderBy(*newest_first)
+    w2 = Window.partitionBy("stock_symbol").orderBy(*newest_first)
+    first = salted.withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= rows).drop("_r", "_salt")
+    return first.withColumn("_r", F.row_number().over(w2)).where(F.col("_r") <= rows).drop("_r")
+
+
+def incremental_signal_rows(prices: DataFrame, sectors: DataFrame, dim: DataFrame, after: dt.date) -> DataFrame:
+    """Signal rows after ``after`` computed from the newer price rows plus each
+    symbol's previous 49 rows, equal to a full rebuild's rows on those dates."""
+    staged = staging.stage_prices(prices)
+    newer = staged.where(F.col("trade_date") > F.lit(after))
+    subset = newer.unionByName(history_before(staged, after))
+    base = joins.join_sector_day(joins.join_stock_dimension(subset, dim), staging.stage_sectors(sectors))
+    rebuilt = signals.investment_signals(metrics.compute_metrics(base))
+    return rebuilt.where(F.col("trade_date") > F.lit(after))
+
+
+def update_signals_after(spark: SparkSession, prices: DataFrame, sectors: DataFrame, dim: DataFrame,
+                         out: SignalTables, after: dt.date) -> None:
+    """Replace only the signal table's dates after ``after`` (dynamic partition overwrite)."""
+    rows = incremental_signal_rows(prices, sectors, dim, after)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("trade_date").parquet(out.signals))
+
+
+def incremental_signals(spark: SparkSession, tables_dir: str, after: dt.date = DEFAULT_AFTER) -> DataFrame:
+    """Rebuild the stored signals after ``after`` incrementally; return those rows."""
+    out = build_signal_tables(spark, tables_dir)
+    prices, sectors, dim = _warehouse(spark, tables_dir)
+    update_signals_after(spark, prices, sectors, dim, out, after)
+    return signals.mart_columns(signals.signals_since(read_signals(spark, out), after))

@@ -1,0 +1,277 @@
+"""Versioned Parquet tables for the buffer and the warehouse.
+
+Parquet files cannot be updated in place, and a job stopped half-way must
+never leave a table without rows it had. So every change writes the table's
+next state to new folders first and only then records a commit; readers
+always see the last committed state. A stopped job leaves at most an
+uncommitted folder that nobody reads, and running it again recomputes from
+the committed state.
+
+A table version is a *base* folder plus per-date *overrides* (fact tables
+are dated by their extraction time):
+
+* the base holds any rows, for example the table a store was started from,
+  which is referenced rather than copied;
+* an override replaces all base rows of one extraction date with its own
+  folder, or empties the date;
+* ``after`` hides base rows stamped at or before a time (a purge).
+
+Replacing a day or appending a sync batch therefore rewrites only the dates
+it touches, and a purge writes at most one date. Dimension tables are small
+and are rewritten whole. The commit log is an append-only Parquet folder (one
+small file per commit) under the store root.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import uuid
+from collections.abc import Iterable
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tradewind import schemas
+
+PART_COL = "_extract_date"
+_BASE, _AFTER, _EMPTY = "base", "after", "empty"
+
+_LOG_SCHEMA = T.StructType([
+    T.StructField("table_name", T.StringType()),
+    T.StructField("version", T.LongType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("part", T.StringType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("committed_at", T.TimestampNTZType()),
+    T.StructField("id_mark", T.LongType()),
+])
+
+# Tables stored by extraction date, and the timestamp column that dates them.
+DATED = {
+    "fact_stock_prices": "extracted_at",
+    "buf_stock_prices": "extracted_at",
+    "fact_sector_indices": "extracted_at",
+    "buf_sector_indices": "extracted_at",
+}
+
+# Serial id column of each table that has one.
+ID_COLUMNS = {
+    "fact_stock_prices": "fact_id",
+    "buf_stock_prices": "fact_id",
+    "fact_sector_indices": "sector_id",
+    "buf_sector_indices": "sector_id",
+}
+
+
+@dataclass
+class Version:
+    number: int = -1
+    base: str | None = None
+    after: dt.datetime | None = None
+    overrides: dict[str, str | None] = field(default_factory=dict)
+    id_mark: int | None = None
+
+    def next(self) -> "Version":
+        return Version(self.number + 1, self.base, self.after, dict(self.overrides), self.id_mark)
+
+
+def _day_range(ts: str, day: str) -> Column:
+    """``ts`` falls on ``day``, written as a range so Parquet filters can use it."""
+    start = dt.datetime.fromisoformat(day)
+    return (F.col(ts) >= F.lit(start)) & (F.col(ts) < F.lit(start + dt.timedelta(days=1)))
+
+
+class TableStore:
+    """The committed state of a set of named tables under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.log_path = f"{self.root}/_commits"
+        self._state: dict[str, Version] | None = None
+
+    # -- commit log ---------------------------------------------------------
+
+    def _load(self) -> dict[str, Version]:
+        if self._state is None:
+            state: dict[str, Version] = {}
+            try:
+                log = self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
+                latest = log.groupBy("table_name").agg(F.max("version").alias("version"))
+                rows = log.join(latest, ["table_name", "version"]).collect()
+            except Exception as exc:
+                if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                    raise
+                rows = []  # nothing committed yet
+            for r in rows:
+                v = state.setdefault(r["table_name"], Version(r["version"]))
+                v.id_mark = r["id_mark"]
+                if r["kind"] == _BASE:
+                    v.base = r["path"]
+                elif r["kind"] == _AFTER:
+                    v.after = dt.datetime.fromisoformat(r["path"])
+                elif r["kind"] == "date":
+                    v.overrides[r["part"]] = r["path"]
+                elif r["kind"] == _EMPTY:
+                    v.overrides[r["part"]] = None
+            self._state = state
+        return self._state
+
+    def _current(self, name: str) -> Version:
+        return self._load().get(name, Version())
+
+    def _commit(self, name: str, v: Version) -> None:
+        now = dt.datetime.now()
+        rows = [(name, v.number, "version", None, None, now, v.id_mark)]
+        if v.base:
+            rows.append((name, v.number, _BASE, None, v.base, now, v.id_mark))
+        if v.after:
+            rows.append((name, v.number, _AFTER, None, v.after.isoformat(), now, v.id_mark))
+        for d, p in sorted(v.overrides.items()):
+            rows.append((name, v.number, "date" if p else _EMPTY, d, p, now, v.id_mark))
+        (self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1)
+         .write.mode("append").parquet(self.log_path))
+        self._load()[name] = v
+
+    def refresh(self) -> None:
+        """Forget cached state (another process may have committed)."""
+        self._state = None
+
+    # -- reading ------------------------------------------------------------
+
+    def has(self, name: str) -> bool:
+        return name in self._load()
+
+    def version(self, name: str) -> int:
+        return self._current(name).number
+
+    def id_mark(self, name: str) -> int:
+        """The largest serial id ever committed to ``name`` (0 when none)."""
+        return self._current(name).id_mark or 0
+
+    def read(self, name: str, dates: Iterable[str] | None = None) -> DataFrame:
+        """The committed rows of ``name``; for a dated table, optionally only some dates."""
+        schema = schemas.TABLES[name]
+        v = self._current(name)
+        frames = []
+        wanted = None if dates is None else sorted(set(dates))
+        if v.base:
+            base = self.spark.read.schema(schema).parquet(v.base)
+            if name in DATED:
+                ts = DATED[name]
+                if v.after is not None:
+                    base = base.where(F.col(ts) > F.lit(v.after))
+                if wanted is not None:
+                    days = [d for d in wanted if d not in v.overrides]
+                    if not days:
+                        base = None
+                    else:
+                        cond = _day_range(ts, days[0])
+                        for d in days[1:]:
+                            cond = cond | _day_range(ts, d)
+                        base = base.where(cond)
+                elif v.overrides:
+                    base = base.where(~F.date_format(ts, "yyyy-MM-dd").isin(list(v.overrides)))
+            if base is not None:
+                frames.append(base)
+        paths = [p for d, p in sorted(v.overrides.items()) if p and (wanted is None or d in wanted)]
+        if paths:
+            frames.append(self.spark.read.schema(schema).parquet(*paths))
+        if not frames:
+            return self.spark.createDataFrame([], schema)
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
+
+    # -- writing ------------------------------------------------------------
+
+    def _new_folder(self, name: str) -> str:
+        return f"{self.root}/{name}/{uuid.uuid4().hex}"
+
+    def adopt(self, name: str, path: str) -> None:
+        """Start ``name`` from an existing Parquet folder, referenced, not copied.
+
+        The folder must stay unchanged while the store is used.
+        """
+        v = self._current(name).next()
+        v.base, v.after, v.overrides = path, None, {}
+        col = ID_COLUMNS.get(name)
+        if col:
+            top = self.spark.read.schema(schemas.TABLES[name]).parquet(path).agg(F.max(col)).first()[0]
+            v.id_mark = max(v.id_mark or 0, top or 0)
+        self._commit(name, v)
+
+    def replace(self, name: str, df: DataFrame) -> None:
+        """Commit ``df`` as the whole next state of ``name``."""
+        df = df.select(*schemas.TABLES[name].fieldNames())
+        folder = self._new_folder(name)
+        df.write.mode("errorifexists").parquet(folder)
+        v = self._current(name).next()
+        v.base, v.after, v.overrides = folder, None, {}
+        col = ID_COLUMNS.get(name)
+        if col:
+            top = self.spark.read.parquet(folder).agg(F.max(col)).first()[0]
+            v.id_mark = max(v.id_mark or 0, top or 0)
+        self._commit(name, v)
+
+    def replace_dates(self, name: str, rows: DataFrame, dates: Iterable[str]) -> list[str]:
+        """Commit ``rows`` as the whole content of ``dates`` of a dated table.
+
+        Every row must fall on one of ``dates``; dates without rows become
+        empty and other dates are untouched. Returns the dates holding rows.
+        """
+        dates = sorted(set(dates))
+        written, top, folder = self._write_dated(name, rows)
+        stray = set(written) - set(dates)
+        if stray:
+            raise ValueError(f"rows outside the replaced dates: {sorted(stray)}")
+        v = self._current(name).next()
+        for d in dates:
+            v.overrides[d] = f"{folder}/{PART_COL}={d}" if d in written else None
+        if top is not None:
+            v.id_mark = max(v.id_mark or 0, top)
+        self._commit(name, v)
+        return written
+
+    def _write_dated(self, name: str, rows: DataFrame) -> tuple[list[str], int | None, str]:
+        ts = DATED[name]
+        folder = self._new_folder(name)
+        (rows.select(*schemas.TABLES[name].fieldNames())
+         .withColumn(PART_COL, F.date_format(ts, "yyyy-MM-dd"))
+         .write.mode("errorifexists").partitionBy(PART_COL).parquet(folder))
+        written, top = self._written(name, folder)
+        return written, top, folder
+
+    def _written(self, name: str, folder: str) -> tuple[list[str], int | None]:
+        """Dates present in a folder just written with ``partitionBy``, and its largest id."""
+        try:
+            df = self.spark.read.parquet(folder)
+        except Exception as exc:  # an empty write leaves no partition folders
+            if "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+                raise
+            return [], None
+        col = ID_COLUMNS.get(name)
+        aggs = [F.collect_set(F.col(PART_COL).cast("string")).alias("d")]
+        if col:
+            aggs.append(F.max(col).alias("m"))
+        r = df.agg(*aggs).first()
+        return sorted(r["d"]), (r["m"] if col else None)
+
+    def purge_through(self, name: str, top: dt.datetime) -> None:
+        """Delete the rows of a dated table stamped at or before ``top``.
+
+        Earlier dates are dropped without rewriting; only ``top``'s own date
+        is rewritten with its later rows.
+        """
+        ts = DATED[name]
+        top_day = top.date().isoformat()
+        kept = self.read(name, dates=[top_day]).where(F.col(ts) > F.lit(top))
+        written, _, folder = self._write_dated(name, kept)
+        v = self._current(name).next()
+        v.after = top if v.after is None else max(v.after, top)
+        v.overrides = {d: p for d, p in v.overrides.items() if d > top_day}
+        v.overrides[top_day] = f"{folder}/{PART_COL}={top_day}" if top_day in written else None
+        self._commit(name, v)
