@@ -100,9 +100,17 @@ def market_cap_segment(cap: Column | str) -> Column:
             .otherwise(F.lit("SMALL_CAP")))
 
 
-def exact_mean(total: Column, count: Column) -> Column:
-    """Mean from an exact windowed sum and count, as a double; NULL if empty."""
-    return F.try_divide(total.cast("double"), count.cast("double"))
+def exact_mean(total: Column, count: Column, units_per_one: int = 1) -> Column:
+    """Mean from an exact windowed sum and count, as a double; NULL if empty.
+
+    ``total`` may count in units (cents: ``units_per_one=100``); converting the
+    exact sum and dividing by the unit gives the same double as converting
+    the decimal sum directly.
+    """
+    value = total.cast("double")
+    if units_per_one != 1:
+        value = value / F.lit(float(units_per_one))
+    return F.try_divide(value, count.cast("double"))
 
 
 def sample_stddev(n: Column, sum_units: Column, sum_sq_units: Column, units_per_one: int) -> Column:

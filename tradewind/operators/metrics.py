@@ -57,25 +57,44 @@ def base_rows(prices: DataFrame, sectors: DataFrame, dim: DataFrame, dedupe: boo
     return joins.join_sector_day(joins.join_stock_dimension(staged_p, dim), staged_s)
 
 
-def _frame(w: Window, rows: int) -> Window:
-    return w.rowsBetween(-(rows - 1), 0)
-
-
 def _windowed(df: DataFrame, w: Window) -> DataFrame:
+    """Rolling sums as differences of running sums (exact integers, O(rows)).
+
+    A k-row sum is the running sum minus the running sum k rows back (0
+    before the partition starts). Inside a chunk the partition begins at
+    the series start or 49 rows before the chunk's first own row, so every
+    k-row frame is complete. Prices count in integer cents; the change
+    counts in 1/10000 units as decimal(38,0) so its squares cannot overflow.
+    """
+    cents = (F.col("last_price") * 100).cast("long")
     units = (F.col("daily_change_pct") * CHANGE_UNITS).cast("decimal(38,0)")
-    w5, w20, w50 = _frame(w, 5), _frame(w, 20), _frame(w, 50)
-    return df.select(
+    running = w.rowsBetween(Window.unboundedPreceding, 0)
+    zero = F.lit(0)
+    sums = {
+        "c": F.coalesce(F.sum(cents).over(running), zero),
+        "cn": F.count(cents).over(running),
+        "u": F.coalesce(F.sum(units).over(running), zero.cast("decimal(38,0)")),
+        "uu": F.coalesce(F.sum(units * units).over(running), zero.cast("decimal(38,0)")),
+        "un": F.count(units).over(running),
+        "v": F.coalesce(F.sum("trade_volume").over(running), zero.cast("long")),
+        "vn": F.count("trade_volume").over(running),
+    }
+    run = df.select("*", F.lag("last_price").over(w).alias("prev_close_val"),
+                    *[c.alias(f"_run_{k}") for k, c in sums.items()])
+
+    def last(name: str, rows: int) -> Column:
+        col = f"_run_{name}"
+        return F.col(col) - F.lag(col, rows, 0).over(w)
+
+    out = run.select(
         "*",
-        F.lag("last_price").over(w).alias("prev_close_val"),
-        F.sum("last_price").over(w5).alias("_s5"), F.count("last_price").over(w5).alias("_n5"),
-        F.sum("last_price").over(w20).alias("_s20"), F.count("last_price").over(w20).alias("_n20"),
-        F.sum("last_price").over(w50).alias("_s50"), F.count("last_price").over(w50).alias("_n50"),
-        F.count(units).over(w20).alias("_cn"),
-        F.sum(units).over(w20).alias("_cs"),
-        F.sum(units * units).over(w20).alias("_css"),
-        F.sum("trade_volume").over(w20).alias("_vs"),
-        F.count("trade_volume").over(w20).alias("_vn"),
+        last("c", 5).alias("_s5"), last("cn", 5).alias("_n5"),
+        last("c", 20).alias("_s20"), last("cn", 20).alias("_n20"),
+        last("c", 50).alias("_s50"), last("cn", 50).alias("_n50"),
+        last("un", 20).alias("_cn"), last("u", 20).alias("_cs"), last("uu", 20).alias("_css"),
+        last("v", 20).alias("_vs"), last("vn", 20).alias("_vn"),
     )
+    return out.drop(*[f"_run_{k}" for k in sums])
 
 
 def compute_metrics(base: DataFrame, chunk_rows: int = series.DEFAULT_CHUNK_ROWS) -> DataFrame:
@@ -83,18 +102,18 @@ def compute_metrics(base: DataFrame, chunk_rows: int = series.DEFAULT_CHUNK_ROWS
     rolled = series.series_windows(
         base, ["stock_symbol"], series_order(), series_bucket(), _windowed,
         lookback=LONGEST_WINDOW - 1, chunk_rows=chunk_rows)
-    sma_20_num = F.col("last_price") * F.col("_n20")
+    sma_20_num = (F.col("last_price") * 100).cast("long") * F.col("_n20")
     close_vs = (F.when(sma_20_num > F.col("_s20"), F.lit(1))
                 .when(sma_20_num < F.col("_s20"), F.lit(-1))
                 .when(sma_20_num == F.col("_s20"), F.lit(0)))
     vol_num = F.col("trade_volume").cast("decimal(38,0)") * F.col("_vn") * 5
     surges = F.coalesce((F.col("_vs") > 0) & (vol_num > F.col("_vs").cast("decimal(38,0)") * 6), F.lit(False))
-    avg_vol = ind.exact_mean(F.col("_vs"), F.col("_vn"))
+    avg_vol = ind.exact_mean(F.when(F.col("_vn") > 0, F.col("_vs")), F.col("_vn"))
     out = rolled.select(
         "*",
-        ind.exact_mean(F.col("_s5"), F.col("_n5")).alias("sma_5"),
-        ind.exact_mean(F.col("_s20"), F.col("_n20")).alias("sma_20"),
-        ind.exact_mean(F.col("_s50"), F.col("_n50")).alias("sma_50"),
+        ind.exact_mean(F.col("_s5"), F.col("_n5"), 100).alias("sma_5"),
+        ind.exact_mean(F.col("_s20"), F.col("_n20"), 100).alias("sma_20"),
+        ind.exact_mean(F.col("_s50"), F.col("_n50"), 100).alias("sma_50"),
         ind.intraday_volatility("day_high", "day_low").alias("intraday_volatility"),
         ind.sample_stddev(F.col("_cn"), F.col("_cs"), F.col("_css"), CHANGE_UNITS).alias("rolling_volatility_20d"),
         ind.price_range_proximity("last_price", "day_high", "day_low").alias("price_range_proximity"),

@@ -190,8 +190,11 @@ def write_signal_tables(spark: SparkSession, prices: DataFrame, sectors: DataFra
     base = joins.join_sector_day(joins.join_stock_dimension(staged_p, dim), staged_s)
     metrics.compute_metrics(base).write.mode("overwrite").parquet(out.metrics)
     stored = spark.read.parquet(out.metrics)
-    (signals.investment_signals(stored).write.mode("overwrite")
-     .partitionBy("trade_date").parquet(out.signals))
+    # Range-partitioned by date first, so each task writes few date folders
+    # (and a busy date is still split across tasks by symbol).
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (signals.investment_signals(stored).repartitionByRange(parts, "trade_date", "stock_symbol")
+     .write.mode("overwrite").partitionBy("trade_date").parquet(out.signals))
 
 
 def read_signals(spark: SparkSession, out: SignalTables) -> DataFrame:

@@ -66,6 +66,9 @@ LISTING_CATALOG = T.StructType([
     T.StructField("sector", T.StringType()),
 ])
 
+# Fetch runs already loaded by the streaming ingest.
+INGEST_PROGRESS = T.StructType([T.StructField("fetched_at", T.TimestampNTZType())])
+
 # Every table the jobs read, by name.
 TABLES = {
     "dim_stocks": DIM_STOCKS,
@@ -78,6 +81,7 @@ TABLES = {
     "feed_sectors": FEED_PAGES,
     "feed_company_info": FEED_COMPANY_INFO,
     "listing_catalog": LISTING_CATALOG,
+    "ingest_progress": INGEST_PROGRESS,
 }
 
 # Column length limits of the warehouse DDL (characters).
