@@ -17,7 +17,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradewind import schemas
 from tradewind.operators import maintain, validate
 from tradewind.sources import feeds
 from tradewind.sources.store import TableStore
@@ -60,18 +59,11 @@ def with_serial_ids(rows: DataFrame, id_col: str, start: int) -> DataFrame:
     return rows.withColumn(id_col, (F.lit(start) + F.row_number().over(order) - 1).cast("long"))
 
 
-def _run_records(landed: Landed, fetched_at: dt.datetime) -> tuple[DataFrame, DataFrame]:
-    at = F.lit(fetched_at).cast("timestamp_ntz")
-    quotes = validate.checked_quotes(landed.trade_pages.where(F.col("fetched_at") == at))
-    sectors = validate.checked_sectors(landed.sector_pages.where(F.col("fetched_at") == at))
-    return quotes.where(F.size("errors") == 0), sectors.where(F.size("errors") == 0)
-
-
 def day_runs(landed: Landed, day: dt.date) -> list[tuple[dt.datetime, bool]]:
     """The day's fetch runs in fetched_at order with their gate decision (a short list)."""
-    runs = validate.gate_runs(landed.trade_pages, landed.sector_pages)
-    rows = (runs.where(F.to_date("fetched_at") == F.lit(day))
-            .orderBy("fetched_at").select("fetched_at", "accepted").collect())
+    on_day = F.to_date("fetched_at") == F.lit(day)
+    runs = validate.gate_runs(landed.trade_pages.where(on_day), landed.sector_pages.where(on_day))
+    rows = runs.orderBy("fetched_at").select("fetched_at", "accepted").collect()
     return [(r["fetched_at"], bool(r["accepted"])) for r in rows]
 
 
@@ -98,10 +90,28 @@ def ingest_day(spark: SparkSession, store: TableStore, landed: Landed, day: dt.d
     feeds.allow_duplicate_keys(spark)
     declare_tables(spark, store, BUFFER_TABLES)
     runs = day_runs(landed, day)
+    if not any(accepted for _, accepted in runs):
+        return runs
+    # The day's checked records are small (one snapshot per listing per run)
+    # and are reused by every step below, so they are cached once.
+    on_day = F.to_date("fetched_at") == F.lit(day)
+    day_quotes = validate.checked_quotes(landed.trade_pages.where(on_day)).where(F.size("errors") == 0).cache()
+    day_sectors = validate.checked_sectors(landed.sector_pages.where(on_day)).where(F.size("errors") == 0).cache()
+    try:
+        _load_runs(spark, store, landed, day, runs, day_quotes, day_sectors, force, clock, on_step)
+    finally:
+        day_quotes.unpersist()
+        day_sectors.unpersist()
+    return runs
+
+
+def _load_runs(spark, store, landed, day, runs, day_quotes, day_sectors, force, clock, on_step) -> None:
     for fetched_at, accepted in runs:
         if not accepted:
             continue
-        quotes, sectors = _run_records(landed, fetched_at)
+        at = F.lit(fetched_at).cast("timestamp_ntz")
+        quotes = day_quotes.where(F.col("fetched_at") == at)
+        sectors = day_sectors.where(F.col("fetched_at") == at)
         stamp = fetched_at if clock is None else clock
         store.replace("buf_dim_stocks", maintain.upsert_symbols(store.read("buf_dim_stocks"), quotes, fetched_at))
         _step(on_step, f"{fetched_at}:symbols")
@@ -115,7 +125,17 @@ def ingest_day(spark: SparkSession, store: TableStore, landed: Landed, day: dt.d
         if force or day.weekday() == 4:
             refresh_company_info(store, landed, quotes, fetched_at, day, stamp)
             _step(on_step, f"{fetched_at}:company_info")
-    return runs
+
+
+def batch_stats(source: DataFrame, mark, ts: str = "extracted_at"):
+    """One pass over the buffer: batch size, newest stamp, its dates, rows older than the mark."""
+    in_batch = F.lit(True) if mark is None else F.col(ts) >= F.lit(mark)
+    return source.agg(
+        F.count(F.when(in_batch, 1)).alias("n"),
+        F.max(F.when(in_batch, F.col(ts))).alias("top"),
+        F.collect_set(F.when(in_batch, F.date_format(ts, "yyyy-MM-dd"))).alias("dates"),
+        F.count(F.when(~in_batch, 1)).alias("lost"),
+    ).first()
 
 
 @dataclass
@@ -145,12 +165,12 @@ def sync_tables(spark: SparkSession, store: TableStore, at: dt.datetime, purge:
     for fact, buf in FACT_PAIRS:
         mark = maintain.mark_of(store.read(fact))
         batch = maintain.extract_increment(store.read(buf), mark)
-        stats = batch.agg(F.count(F.lit(1)).alias("n"), F.max("extracted_at").alias("top")).first()
+        stats = batch_stats(store.read(buf), mark)
         report.marks[fact], report.batches[fact], report.batch_max[fact] = mark, stats["n"], stats["top"]
-        report.lost[fact] = maintain.lost_rows(store.read(buf), mark, stats["n"] == 0).count()
+        report.lost[fact] = stats["lost"] if stats["n"] else 0
         if stats["n"] == 0:
             continue
-        dates = [r[0] for r in batch.select(F.date_format("extracted_at", "yyyy-MM-dd")).distinct().collect()]
+        dates = sorted(stats["dates"])
         merged = maintain.replace_overlap(store.read(fact, dates=dates), batch)
         store.replace_dates(fact, merged, dates)
         _step(on_step, f"{fact}:append")
