@@ -44,8 +44,14 @@ def series_order() -> list[Column]:
 
 
 def series_bucket() -> Column:
-    """Time bucket used to number rows; non-decreasing along the series order."""
-    return F.date_trunc("minute", F.col("extracted_at"))
+    """Minute of extraction as a whole number; non-decreasing along the series order.
+
+    Built from the naive timestamp's date, hour and minute, so it does not
+    depend on the session time zone.
+    """
+    ts = F.col("extracted_at")
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+    return days * 1440 + F.hour(ts) * 60 + F.minute(ts)
 
 
 def base_rows(prices: DataFrame, sectors: DataFrame, dim: DataFrame, dedupe: bool = False) -> DataFrame:
