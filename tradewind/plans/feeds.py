@@ -35,18 +35,22 @@ def parse_company_info(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed quote typed, cleaned and checked, with the names of failed fields."""
     return validate.checked_quotes(_pages(spark, tables_dir, "feed_trade_summary"))
 
 
 def validate_sectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed sector entry typed, defaulted and checked."""
     return validate.checked_sectors(_pages(spark, tables_dir, "feed_sectors"))
 
 
 def validate_stock_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listing catalog rows checked against the listing rules."""
     return validate.validate_stock_records(scan_table(spark, tables_dir, "listing_catalog"))
 
 
 def gate_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per fetch run: record counts and whether the whole run may load."""
     return validate.gate_runs(_pages(spark, tables_dir, "feed_trade_summary"),
                               _pages(spark, tables_dir, "feed_sectors"))
 
@@ -72,6 +76,7 @@ def valid_records(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Data
 
 
 def audit_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Key, reference, not-null and length violations of the warehouse tables."""
     return validate.audit_constraints(scan_table(spark, tables_dir, "dim_stocks"),
                                       scan_table(spark, tables_dir, "fact_stock_prices"),
                                       scan_table(spark, tables_dir, "fact_sector_indices"))

@@ -64,11 +64,13 @@ def labelled_signals(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, t
 # -- pieces -----------------------------------------------------------------
 
 def next_day_target(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each base row's daily change and the next row's change (the forecast target)."""
     labelled, _ = labelled_signals(spark, tables_dir)
     return labelled.select(*_KEYS, "daily_change_pct", "target")
 
 
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows with all four features present, packed as ``raw_features``."""
     labelled, _ = labelled_signals(spark, tables_dir)
     return ml.as_arrays(ml.assemble_features(labelled)).select(*_KEYS, "target", "raw_features")
 
@@ -94,11 +96,13 @@ def scale_features_on_train(spark: SparkSession, tables_dir: str, cutoff: dt.dat
 
 
 def split_by_date(spark: SparkSession, tables_dir: str, cutoff: dt.date = CUTOFF) -> DataFrame:
+    """Scaled rows tagged 'train' (labelled, before the cutoff) or 'test'."""
     scaled, _ = _scaled(spark, tables_dir, None)
     return ml.split_by_date(scaled, cutoff).select(*_KEYS, "target", "split")
 
 
 def split_with_embargo(spark: SparkSession, tables_dir: str, cutoff: dt.date = CUTOFF) -> DataFrame:
+    """As the date split, but a train row's target must also precede the cutoff."""
     scaled, _ = _scaled(spark, tables_dir, None)
     return ml.split_by_date(scaled, cutoff, embargo=True).select(*_KEYS, "target", "split")
 
@@ -151,12 +155,14 @@ def train_model(spark: SparkSession, tables_dir: str, cutoff: dt.date = CUTOFF)
 
 
 def score_holdout(spark: SparkSession, tables_dir: str, cutoff: dt.date = CUTOFF) -> DataFrame:
+    """Every test row scored by the trained boosted trees."""
     sets, _ = write_feature_sets(spark, tables_dir, cutoff)
     model = fit_model(spark, sets)
     return model.transform(spark.read.parquet(sets.test)).select(*_KEYS, "target", "prediction")
 
 
 def baseline_rmse(spark: SparkSession, tables_dir: str, cutoff: dt.date = CUTOFF) -> DataFrame:
+    """Error of always predicting the mean train target, over labelled test rows."""
     sets, _ = write_feature_sets(spark, tables_dir, cutoff)
     return ml.baseline_rmse(spark.read.parquet(sets.train).unionByName(spark.read.parquet(sets.test)))
 

@@ -100,6 +100,7 @@ def refresh_company_info(spark: SparkSession, tables_dir: str, day: dt.date = RE
 
 
 def sync_dimension(spark: SparkSession, tables_dir: str, at: dt.datetime = CLOCK) -> DataFrame:
+    """The warehouse dimension after merging the buffer dimension into it."""
     return maintain.sync_dimension(_t(spark, tables_dir, "dim_stocks"), _t(spark, tables_dir, "buf_dim_stocks"), at)
 
 
@@ -116,11 +117,13 @@ def extract_increment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def replace_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The warehouse prices after appending the sync batch over exact-timestamp overlaps."""
     batch, _ = _batch(spark, tables_dir, "fact_stock_prices", "buf_stock_prices")
     return maintain.replace_overlap(_t(spark, tables_dir, "fact_stock_prices"), batch)
 
 
 def sync_sector_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The warehouse sector rows after the sector side of a sync."""
     batch, _ = _batch(spark, tables_dir, "fact_sector_indices", "buf_sector_indices")
     return maintain.replace_overlap(_t(spark, tables_dir, "fact_sector_indices"), batch)
 
@@ -132,12 +135,14 @@ def lost_buffer_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def high_water_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest extraction time held by each warehouse fact table."""
     parts = [maintain.high_water_mark(_t(spark, tables_dir, t)).select(F.lit(t).alias("table_name"), "mark")
              for t in ("fact_stock_prices", "fact_sector_indices")]
     return parts[0].unionByName(parts[1])
 
 
 def overlap_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct extraction times of each sync batch (the warehouse rows it replaces)."""
     parts = []
     for fact, buf in jobs.FACT_PAIRS:
         batch, _ = _batch(spark, tables_dir, fact, buf)

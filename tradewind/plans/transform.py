@@ -80,21 +80,25 @@ def _per_staged_row(spark: SparkSession, tables_dir: str, name: str, expr) -> Da
 
 
 def intraday_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each staged row's high-low spread relative to its low."""
     return _per_staged_row(spark, tables_dir, "intraday_volatility",
                            ind.intraday_volatility("day_high", "day_low"))
 
 
 def price_range_proximity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each staged row's close sits in its day's range (0 low, 1 high)."""
     return _per_staged_row(spark, tables_dir, "price_range_proximity",
                            ind.price_range_proximity("last_price", "day_high", "day_low"))
 
 
 def avg_value_per_trade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average traded value per trade of each staged row."""
     return _per_staged_row(spark, tables_dir, "avg_value_per_trade",
                            ind.avg_value_per_trade("trade_turnover", "trade_count"))
 
 
 def turnover_to_mcap_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each staged row's turnover relative to its listing's current market cap."""
     dim = scan_table(spark, tables_dir, "dim_stocks")
     priced = joins.join_stock_dimension(_staged_prices(spark, tables_dir), dim)
     return priced.select("fact_id", "stock_symbol", "trade_date",
@@ -102,6 +106,7 @@ def turnover_to_mcap_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def market_cap_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each listing's market-cap bucket (mega, large, mid or small)."""
     dim = scan_table(spark, tables_dir, "dim_stocks")
     return dim.select("symbol", "market_cap_total",
                       ind.market_cap_segment("market_cap_total").alias("market_cap_segment"))
@@ -117,47 +122,58 @@ def _per_base_row(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame
 
 
 def moving_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """5-, 20- and 50-row mean closing price along each symbol's series."""
     return _per_base_row(spark, tables_dir, "sma_5", "sma_20", "sma_50")
 
 
 def previous_close(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The previous row's close in each symbol's series."""
     return _per_base_row(spark, tables_dir, "prev_close_val")
 
 
 def rolling_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """20-row sample deviation of the daily percent change."""
     return _per_base_row(spark, tables_dir, "rolling_volatility_20d")
 
 
 def average_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """20-row mean traded volume, today included."""
     return _per_base_row(spark, tables_dir, "avg_vol_20d")
 
 
 def alpha_vs_sector(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily change minus the sector index's change on the same day."""
     return _per_base_row(spark, tables_dir, "alpha_vs_sector")
 
 
 def opening_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Opening gap against the previous close, as a fraction."""
     return _per_base_row(spark, tables_dir, "opening_gap_pct")
 
 
 def true_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Widest of the day's range and its distances from the previous close."""
     return _per_base_row(spark, tables_dir, "true_range")
 
 
 def sector_turnover_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each row's share of its sector's reported turnover that day."""
     return _per_base_row(spark, tables_dir, "sector_turnover_share")
 
 
 def volume_surge_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Traded volume relative to its 20-row mean."""
     return _per_base_row(spark, tables_dir, "volume_surge_ratio")
 
 
 def trend_momentum_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gap between the 5- and 20-row means, relative to the 20-row mean."""
     m = _metrics(spark, tables_dir)
     return m.select(*_BASE_KEYS, ind.trend_momentum_ratio("sma_5", "sma_20").alias("trend_momentum_ratio"))
 
 
 def algorithmic_signal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trade signal of each base row."""
     s = signals.investment_signals(_metrics(spark, tables_dir))
     return s.select(*_BASE_KEYS, "algorithmic_signal")
 
@@ -223,14 +239,17 @@ def build_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def order_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The signal mart, newest date first, then by symbol."""
     return signals.order_signals(build_signals(spark, tables_dir))
 
 
 def latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Signal rows of the table-wide latest trade date."""
     return signals.latest_snapshot(build_signals(spark, tables_dir))
 
 
 def signals_since(spark: SparkSession, tables_dir: str, after: dt.date = DEFAULT_AFTER) -> DataFrame:
+    """Signal rows strictly after ``after``, windows computed over full history."""
     return signals.signals_since(build_signals(spark, tables_dir), after)
 
 
