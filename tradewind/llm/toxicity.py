@@ -38,7 +38,11 @@ def word_patterns(text: str | None, known: dict | None = None) -> set[str]:
 
 
 def label_posteriors(votes: np.ndarray, labels: np.ndarray, rounds: int = 25) -> np.ndarray:
-    """Chance that each row is toxic, from voters' 0/1 votes and the annotators' labels."""
+    """Chance that each row is toxic, from voters' 0/1 votes and the annotators' labels.
+
+    A voter that doesn't fire abstains: a text in another language than the
+    voter's says nothing by it.
+    """
     post = np.where(labels == 1, 0.95, 0.05)
     for k in range(rounds):
         sides = np.stack([1 - post, post])
@@ -56,12 +60,11 @@ def label_posteriors(votes: np.ndarray, labels: np.ndarray, rounds: int = 25) ->
             single = sorted(free)
         odds = np.zeros(len(votes))
         odds += votes[:, single] @ np.log(rate[1, single] / rate[0, single])
-        odds += (1 - votes[:, single]) @ np.log((1 - rate[1, single]) / (1 - rate[0, single]))
         for i, j in pairs:
             state = (votes[:, i] * 2 + votes[:, j]).astype(int)
             joint = np.stack([np.bincount(state, s, 4) + 0.5 for s in sides])
             joint /= joint.sum(1, keepdims=True)
-            odds += np.log(joint[1] / joint[0])[state]
+            odds += np.where(state > 0, np.log(joint[1] / joint[0])[state], 0)
         trust = len(votes)  # the annotators' accuracy is held near 0.98 by as many imagined rows
         right = np.array([(sides[c] * (labels == c)).sum() + 0.98 * trust for c in (0, 1)]) / (sides.sum(1) + trust)
         odds += np.where(labels == 1, np.log(right[1] / (1 - right[0])), np.log((1 - right[1]) / right[0]))
@@ -91,7 +94,13 @@ def fit(samples: list[tuple[str | None, int]]) -> tuple[dict[str, float], float]
     for row, (text, _) in enumerate(samples):
         x[row, [place[p] for p in word_patterns(text, place)]] = 1
     voters = [x[:, [place[w + "$"] for w in group]].max(1) for group in INSULT_LISTS]
-    voters += [x[:, k] for k in range(min(PATTERN_VOTERS, len(names)))]
+    open_ = labels == 1
+    while len(voters) < PATTERN_VOTERS and open_.any():  # the next voter is the pattern that adds most toxic texts
+        best = int(x[open_].sum(0).argmax())
+        if not x[open_, best].any():
+            break
+        voters.append(x[:, best])
+        open_ = open_ & (x[:, best] == 0)
     post = label_posteriors(np.stack(voters, 1).astype(float), labels)
     weight = np.where(labels == 1, 0.5 / total[1], 0.5 / total[0])
     w, bias, m, v = np.zeros(len(names)), 0.0, np.zeros(len(names) + 1), np.zeros(len(names) + 1)
