@@ -26,6 +26,8 @@ INSULT_LISTS = (("idiot", "moron", "stupid", "dumb", "fool"), ("loser", "clown",
 SAMPLE_PER_CLASS = 3000
 PATTERNS = 1000
 PATTERN_VOTERS = 60
+#: Log-odds that all voters together may reach; less than an annotator's label weighs.
+MOST_EVIDENCE = 2.0
 TOXIC_FROM = 0.7
 _TO_SPACE = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
 
@@ -65,6 +67,7 @@ def label_posteriors(votes: np.ndarray, labels: np.ndarray, rounds: int = 25) ->
             joint = np.stack([np.bincount(state, s, 4) + 0.5 for s in sides])
             joint /= joint.sum(1, keepdims=True)
             odds += np.where(state > 0, np.log(joint[1] / joint[0])[state], 0)
+        odds = np.clip(odds, -MOST_EVIDENCE, MOST_EVIDENCE)
         trust = len(votes)  # the annotators' accuracy is held near 0.98 by as many imagined rows
         right = np.array([(sides[c] * (labels == c)).sum() + 0.98 * trust for c in (0, 1)]) / (sides.sum(1) + trust)
         odds += np.where(labels == 1, np.log(right[1] / (1 - right[0])), np.log((1 - right[1]) / right[0]))
@@ -85,7 +88,7 @@ def fit(samples: list[tuple[str | None, int]]) -> tuple[dict[str, float], float]
     def edge(p):
         a, b = seen[1][p] + 0.5, seen[0][p] + 0.5
         return np.log(a / (total[1] + 1)) - np.log(b / (total[0] + 1)) - 1.3 * np.sqrt(1 / a + 1 / b)
-    strong = {p: e for p, n in seen[1].items() if n >= 3 and (e := edge(p)) > 0.4}
+    strong = {p: e for p, n in seen[1].items() if n >= 3 and (e := edge(p)) > 1.2}
     insults = [w + "$" for group in INSULT_LISTS for w in group]
     names = sorted(strong, key=lambda p: (-strong[p], p))[:PATTERNS]
     names += [w for w in insults if w not in set(names)]
