@@ -47,6 +47,10 @@ def is_json_null(field: Column) -> Column:
     return F.coalesce(F.is_variant_null(field), F.lit(False))
 
 
+#: Decimal numbers as text; a plain cast would also take "12d" and hexadecimal forms.
+_DECIMAL_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def type_of(field: Column) -> Column:
     return F.schema_of_variant(field)
 
@@ -58,7 +62,8 @@ def _as_double(field: Column) -> Column:
 def _valid_number(field: Column) -> tuple[Column, Column]:
     t = type_of(field)
     d = _as_double(field)
-    typed_ok = t.rlike(_NUMERIC_TYPES) | (t == "STRING")
+    written = F.try_variant_get(field, "$", "string").rlike(_DECIMAL_TEXT)
+    typed_ok = t.rlike(_NUMERIC_TYPES) | ((t == "STRING") & written)
     ok = typed_ok & d.isNotNull() & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf")))
     return ok, d
 

@@ -170,7 +170,7 @@ def distinct_timestamps(batch: DataFrame, ts: str = "extracted_at") -> DataFrame
 def replace_overlap(target: DataFrame, batch: DataFrame, ts: str = "extracted_at") -> DataFrame:
     """Target rows whose exact timestamp is not in the batch, plus the batch."""
     keys = distinct_timestamps(batch, ts)
-    return target.join(keys, ts, "left_anti").unionByName(batch.select(*target.columns))
+    return target.join(keys, ts, "left_anti").select(*target.columns).unionByName(batch.select(*target.columns))
 
 
 def purge_buffer(source: DataFrame, batch_max, ts: str = "extracted_at") -> DataFrame:

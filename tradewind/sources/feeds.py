@@ -11,7 +11,7 @@ common JSON readers do.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.functions import variant as V
@@ -19,12 +19,25 @@ from tradewind.functions import variant as V
 QUOTES_KEY = "reqTradeSummery"  # the exchange's own spelling
 INFO_KEY = "reqSymbolInfo"
 BETA_KEY = "reqSymbolBetaInfo"
+END_OF_PAGE = "end-of-page"
 
 
 def allow_duplicate_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
+def whole_json(payload: Column) -> Column:
+    """The payload as a variant, or NULL unless all of it is one JSON value.
+
+    The parser stops after the first value, so the text is read as the first of
+    two array elements: anything after the value then breaks the array.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f',"{END_OF_PAGE}"]')))
+    parts = F.try_variant_get(pair, "$", "array<variant>")
+    return F.when((F.size(parts) == 2) & F.try_variant_get(pair, "$[1]", "string").eqNullSafe(END_OF_PAGE),
+                  F.try_variant_get(pair, "$[0]", "variant"))
+
+
 def landed_once(pages: DataFrame) -> DataFrame:
     """One row per landing id (repeated landings are identical copies)."""
     return pages.dropDuplicates(["landing_id"])
@@ -32,7 +45,7 @@ def landed_once(pages: DataFrame) -> DataFrame:
 
 def parsed_pages(pages: DataFrame) -> DataFrame:
     """Landed pages with ``doc``, the parsed payload (NULL when unreadable)."""
-    return landed_once(pages).withColumn("doc", F.try_parse_json("payload"))
+    return landed_once(pages).withColumn("doc", whole_json(F.col("payload")))
 
 
 def _elements(pages: DataFrame, array_of: F.Column) -> DataFrame:
@@ -68,7 +81,7 @@ def read_company_info(replies: DataFrame) -> DataFrame:
     block or key gives NULL.
     """
     parsed = (landed_once(replies).where(F.col("status") == 200)
-              .withColumn("doc", F.try_parse_json("payload"))
+              .withColumn("doc", whole_json(F.col("payload")))
               .where(V.type_of(F.col("doc")).startswith("OBJECT")))
     info, beta = V.get(F.col("doc"), INFO_KEY), V.get(F.col("doc"), BETA_KEY)
 

@@ -1,12 +1,12 @@
 """Streaming daily ingest: landed pages are consumed as they arrive.
 
-The trade-summary and sector feeds are read as file streams and merged; each
-micro-batch is handed to ``foreachBatch``, which validates and gates the
-runs it holds and loads every accepted run into the buffer exactly as the
-batch ingest does, in fetch order. Progress is kept twice: the stream's
-checkpoint records which files were consumed, and the store records which
-runs were applied, so a micro-batch replayed after a failure applies no run
-twice and a restart skips none.
+The trade-summary and sector feeds are read as file streams and merged. A
+micro-batch only tells which days have new pages: each such day is loaded again
+from everything that has landed for it, in fetch order. So a run whose pages
+arrive in several micro-batches is gated and loaded whole, a late older run
+never replaces a newer one, and a batch replayed after a failure changes
+nothing. The store records the loaded runs, so that a day is emptied when a
+later page makes its only run invalid.
 """
 
 from __future__ import annotations
@@ -31,22 +31,25 @@ def landed_stream(spark: SparkSession, trade_path: str, sector_path: str) -> Dat
     return trade.unionByName(sector)
 
 
-def apply_pages(spark: SparkSession, store: TableStore, pages: DataFrame, company: DataFrame) -> int:
-    """Load the runs held by ``pages`` that the store has not applied yet; returns how many."""
+def apply_pages(spark: SparkSession, store: TableStore, pages: DataFrame, trade_path: str, sector_path: str,
+                company: DataFrame) -> int:
+    """Load every day that ``pages`` touches from the whole landing folders; returns the number of accepted runs."""
     feeds.allow_duplicate_keys(spark)
     jobs.declare_tables(spark, store, jobs.BUFFER_TABLES + [PROGRESS])
-    done = store.read(PROGRESS).select("fetched_at")
-    fresh = pages.join(done, "fetched_at", "left_anti")
-    trade = fresh.where(F.col("feed") == "quote").drop("feed")
-    sector = fresh.where(F.col("feed") == "sector").drop("feed")
-    landed = jobs.Landed(trade, sector, company)
-    days = [r[0] for r in fresh.select(F.to_date("fetched_at")).distinct().orderBy(1).collect()]
+    landed = jobs.Landed(spark.read.schema(schemas.FEED_PAGES).parquet(trade_path),
+                         spark.read.schema(schemas.FEED_PAGES).parquet(sector_path), company)
+    days = [r[0] for r in pages.select(F.to_date("fetched_at")).distinct().orderBy(1).collect()]
     applied = 0
     for day in days:
-        runs = jobs.ingest_day(spark, store, landed, day)
-        marks = spark.createDataFrame([(r[0],) for r in runs], "fetched_at timestamp_ntz")
-        store.replace(PROGRESS, store.read(PROGRESS).unionByName(marks))
-        applied += len(runs)
+        accepted = [(at,) for at, good in jobs.ingest_day(spark, store, landed, day) if good]
+        on_day = F.to_date("fetched_at") == F.lit(day)
+        before = store.read(PROGRESS)
+        if not accepted and not before.where(on_day).isEmpty():
+            for table in ("buf_stock_prices", "buf_sector_indices"):
+                store.replace_dates(table, store.read(table).where(F.lit(False)), [day.isoformat()])
+        marks = spark.createDataFrame(accepted, schemas.INGEST_PROGRESS)
+        store.replace(PROGRESS, before.where(~on_day).unionByName(marks))
+        applied += len(accepted)
     return applied
 
 
@@ -54,7 +57,7 @@ def run_stream(spark: SparkSession, store: TableStore, trade_path: str, sector_p
                checkpoint: str) -> None:
     """Consume everything landed so far (``availableNow``) and stop."""
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_pages(spark, store, batch, company)
+        apply_pages(spark, store, batch, trade_path, sector_path, company)
 
     query = (landed_stream(spark, trade_path, sector_path).writeStream
              .foreachBatch(each_batch)
