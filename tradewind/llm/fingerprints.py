@@ -8,14 +8,15 @@ resemblance, containment and the number of distinct shingles.
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradewind.llm.shingles import shingle_hashes
-from tradewind.llm.tables import append_columns
 
 KEPT = 128
 SHINGLE_WORDS = 5
@@ -57,16 +58,33 @@ def from_text(a: str) -> np.ndarray:
     return np.frombuffer(base64.b64decode(a), "<u4")
 
 
-def add_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
-    """Add the fingerprint of column ``text`` as the string column ``name``; null counts as empty."""
-    return append_columns(df, text, [T.StructField(name, T.StringType())],
-                          lambda: lambda texts: [[to_text(sketch(t)) for t in texts]])
-
-
-def add_likeness(df: DataFrame, a: str, b: str, name: str) -> DataFrame:
-    """Add the resemblance of two fingerprint columns; null if one is null."""
-    def score(both):
-        pairs = [x.split(" ") if x is not None else None for x in both]
-        return [[resemblance(from_text(x[0]), from_text(x[1])) if x else None for x in pairs]]
-    joined = df.withColumn("__both", F.concat(a, F.lit(" "), b))
-    return append_columns(joined, "__both", [T.StructField(name, T.DoubleType())], lambda: score).drop("__both")
+def add_likeness(df: DataFrame, text: str, others: dict[str, str]) -> DataFrame:
+    """Fingerprint text columns and compare them, in one pass without a shuffle.
+
+    Adds ``fingerprint`` of column ``text``, and for each entry ``column: name``
+    of ``others`` the column's fingerprint as ``<name>_fingerprint`` and its
+    resemblance to ``text`` as ``near_<name>``. Null texts count as empty. Where
+    a row's other text is the next row's own, it is sketched only once.
+    """
+    fields = [T.StructField("fingerprint", T.StringType())]
+    for name in others.values():
+        fields += [T.StructField(f"{name}_fingerprint", T.StringType()), T.StructField(f"near_{name}", T.DoubleType())]
+    new = {f.name.lower() for f in fields}
+    kept = [f for f in df.schema.fields if f.name.lower() not in new]
+    columns = [text, *others]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last: dict[str, np.ndarray] = {}
+        for batch in batches:
+            rows = []
+            for texts in zip(*(c.to_pylist() for c in batch.columns[len(kept):]), strict=True):
+                last = {t: last[t] if t in last else sketch(t) for t in texts}
+                own = last[texts[0]]
+                rows.append([to_text(own), *(v for t in texts[1:] for v in (to_text(last[t]), resemblance(own, last[t])))])
+            made = [pa.array([r[k] for r in rows], pa.float64() if isinstance(f.dataType, T.DoubleType) else pa.string())
+                    for k, f in enumerate(fields)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:len(kept)], *made], names=[f.name for f in (*kept, *fields)])
+
+    source = df.select(*[F.col(f"`{f.name}`") for f in kept],
+                       *[F.col(f"`{c}`").alias(f"__text_{k}") for k, c in enumerate(columns)])
+    return source.mapInArrow(run, T.StructType(kept + fields))
