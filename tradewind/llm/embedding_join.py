@@ -20,7 +20,10 @@ from pyspark.sql import functions as F
 from tradewind.llm.components import connected_components
 from tradewind.llm.tables import read_table, stored
 
-BLOCK_ROWS = 4096
+#: Most vectors in a block. Each block is sent to the blocks near it, so fewer blocks move less data.
+BLOCK_ROWS = 16384
+#: Smaller inputs are cut into this many blocks, so that several tasks share the work.
+LEAST_BLOCKS = 4
 LEAF_ROWS = 256
 #: Principal directions that order the grid, and those that bound the blocks.
 GRID, BOUNDS = 4, 8
@@ -86,13 +89,17 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
         return rows.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"),
                            F.lit(True).alias("kept"))
     schema = "v binary, id bigint, copies bigint" + "".join(f", {p} double" for p in places)
-    ordered = stored(classes.mapInPandas(project, schema).repartitionByRange(-(-count // BLOCK_ROWS), *cells, "id")
-                     .withColumn("part", F.spark_partition_id()), "grid-order")
+    block_rows = min(BLOCK_ROWS, -(-count // LEAST_BLOCKS))
+    ordered = stored(classes.mapInPandas(project, schema).repartitionByRange(-(-count // block_rows), *cells, "id")
+                     .sortWithinPartitions(*cells, "id").withColumn("part", F.spark_partition_id())
+                     .withColumn("place", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))), "grid-order")
+    ahead = ordered.groupBy("part").agg(F.count("*").alias("n")).select(
+        "part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("ahead"))
+    numbered = ordered.join(ahead, "part").withColumn("block", F.floor((F.col("ahead") + F.col("place")) / block_rows).cast("int"))
     box = [f(p).alias(f"{n}_{p}") for p in places for f, n in ((F.min, "low"), (F.max, "high"))]
-    blocks = stored(ordered.groupBy("part").agg(*box).withColumn("block", F.row_number().over(Window.orderBy("part")) - 1), "blocks")
+    blocks = stored(numbered.groupBy("block").agg(*box), "blocks")
     pairs = _close_blocks(blocks, places, width)
     sides = pairs.select("i", "j", F.explode(F.array_distinct(F.array("i", "j"))).alias("block"))
-    numbered = ordered.join(blocks.select("part", "block"), "part").select("block", "id", "copies", "v")
 
     def compare(key, frame: pd.DataFrame) -> pd.DataFrame:
         i, j = key
@@ -133,7 +140,7 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
         edges = edges[:, edges[0] != edges[1]]
         return pd.concat([links[links["links"] > 0], pd.DataFrame({"id": edges[0], "links": 0, "to": edges[1]})])
 
-    found = stored(sides.join(numbered, "block").groupBy("i", "j").applyInPandas(
+    found = stored(sides.join(numbered.select("block", "id", "copies", "v"), "block").groupBy("i", "j").applyInPandas(
         compare, "id bigint, links bigint, to bigint"), "vector-links")
     groups = connected_components(found.where("id <> `to`"), "id", "to").withColumnRenamed("node", "id")
     totals = found.groupBy("id").agg(F.sum("links").alias("links"))
