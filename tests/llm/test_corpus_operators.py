@@ -124,3 +124,12 @@ def test_best_branch_is_formatted_and_read_back(spark):
     want = spark.range(1).select(F.sha2(F.lit(f"user\n{nasty}\nassistant\n{nasty}\nuser\n\n").cast("binary"), 256)).first()[0]
     got = chat.read_back(made).first()
     assert (got["n_turns"], got["turns_sha256"], got["loss_chars"]) == (3, want, len(nasty))
+
+
+def test_texts_of_a_row_are_compared(spark):
+    words = " ".join(f"w{k}" for k in range(60))
+    rows = [(1, words, words, "x"), (2, None, "", "x"), (3, words, "other words", "x")]
+    got = fingerprints.add_likeness(spark.createDataFrame(rows, "doc_id long, text string, edited string, near_b string"),
+                                    "text", {"edited": "b"}).orderBy("doc_id").collect()
+    assert [r["near_b"] for r in got] == [1.0, 1.0, 0.0]
+    assert got[0]["fingerprint"] == got[0]["b_fingerprint"] == got[2]["fingerprint"]
