@@ -58,14 +58,19 @@ def gate_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_invalid_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the rejected items to a quarantine table and return it.
 
-    Valid records are not affected by rejected ones here; they are passed on
-    by :func:`valid_records`.
+    The valid quotes and sector entries of every run are passed on: they are
+    written beside it as the tables ``valid_quotes`` and ``valid_sectors``.
     """
     rejected = validate.quarantine_records(_pages(spark, tables_dir, "feed_trade_summary"),
                                            _pages(spark, tables_dir, "feed_sectors"))
-    path = new_work_dir(spark, "quarantine")
-    rejected.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return write_quarantine(rejected, *valid_records(spark, tables_dir), new_work_dir(spark, "quarantine"))
+
+
+def write_quarantine(rejected: DataFrame, quotes: DataFrame, sectors: DataFrame, folder: str) -> DataFrame:
+    """Write rejected items and valid records as three tables under ``folder``; returns the rejected ones."""
+    for name, rows in (("valid_quotes", quotes), ("valid_sectors", sectors), ("rejected", rejected)):
+        rows.write.parquet(f"{folder}/{name}")
+    return rejected.sparkSession.read.parquet(f"{folder}/rejected")
 
 
 def valid_records(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:

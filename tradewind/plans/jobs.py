@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tradewind.operators import maintain, validate
 from tradewind.sources import feeds
 from tradewind.sources.store import TableStore
-from tradewind.sources.tables import empty_table
+from tradewind.sources.tables import empty_table, table_exists
 
 BUFFER_TABLES = ["buf_dim_stocks", "buf_stock_prices", "buf_sector_indices"]
 WAREHOUSE_TABLES = ["dim_stocks", "fact_stock_prices", "fact_sector_indices"]
@@ -188,8 +188,10 @@ def open_store(spark: SparkSession, root: str, tables: dict[str, str]) -> TableS
     """A new store under ``root`` starting from the Parquet folders in ``tables``.
 
     The folders are referenced, not copied; the store never writes to them.
+    Absent folders are left out, so that jobs can declare those tables empty.
     """
     store = TableStore(spark, root)
     for name, path in tables.items():
-        store.adopt(name, path)
+        if table_exists(spark, path):
+            store.adopt(name, path)
     return store

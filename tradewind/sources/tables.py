@@ -6,6 +6,7 @@ once and types never depend on inference.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,3 +53,14 @@ def write_table(df: DataFrame, path: str, partition_col: str | None = None) -> N
     if partition_col:
         writer = writer.partitionBy(partition_col)
     writer.parquet(path)
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether Spark finds a Parquet table at ``path``; other errors are raised."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
