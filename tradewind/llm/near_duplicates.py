@@ -7,14 +7,16 @@ signature, and the share of equal bit pairs, corrected for chance collisions,
 estimates the similarity of candidates before their whole sets are compared.
 
 Documents with equal sets are one class from the start, so large groups of
-copies cost one comparison. Within a bucket, members are first compared with
-one hub; then every pair of members that is still in different components is
+copies cost one comparison. In large buckets, members are first compared with a
+few hubs; then every pair of members that is still in different components is
 compared, so no link between components is lost and the pairs of a large group
 are never listed.
 """
 
 from __future__ import annotations
 
+import itertools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,6 +35,8 @@ HASHES = BANDS * ROWS
 SIGNATURE_WORDS = HASHES // 32
 #: How far below the threshold an estimate may lie: over four standard errors of 160 two-bit cells.
 MARGIN = 0.18
+#: Comparisons per bucket member above which hubs are tried first; results do not depend on it.
+PAIRS_PER_MEMBER = 20
 
 _HASH = mix(np.arange(1, HASHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 _BAND = mix(np.arange(1, BANDS + 1, dtype=np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F))
@@ -103,11 +107,8 @@ def estimated_similarity(a: Column, b: Column) -> Column:
     return (equal - 0.25) / 0.75
 
 
-def _confirmed(texts: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose whole sets reach the threshold."""
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), "compared")
-    sets = stored(texts.join(wanted, "doc", "left_semi").dropDuplicates(["doc"])
-                  .mapInArrow(_whole_sets(size), "doc bigint, shingles array<bigint>"), "shingle-sets")
     left = sets.select(F.col("doc").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("doc").alias("b"), F.col("shingles").alias("of_b"))
     common = F.size(F.array_intersect("of_a", "of_b"))
@@ -132,31 +133,14 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 80
     named = rows.where("doc is not null and n > 0")
     classes = stored(named.groupBy("digest").agg(F.min(F.struct("doc", "n", "bits", "bands")).alias("of"))
                      .select("digest", "of.*"), "shingle-classes")
-    facts = classes.select("doc", "n", "bits")
-    floor = percent / 100 - MARGIN
-
-    def plausible(pairs: DataFrame) -> DataFrame:
-        """Pairs whose sizes allow the similarity and whose signatures suggest it."""
-        left = facts.select(F.col("doc").alias("a"), F.col("n").alias("n_a"), F.col("bits").alias("bits_a"))
-        right = facts.select(F.col("doc").alias("b"), F.col("n").alias("n_b"), F.col("bits").alias("bits_b"))
-        return (pairs.join(left, "a").join(right, "b")
-                .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-                .withColumn("estimate", estimated_similarity(F.col("bits_a"), F.col("bits_b")))
-                .where(F.col("estimate") >= floor).select("a", "b", "estimate"))
-
     members = classes.select("doc", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.min(F.struct(F.xxhash64("doc"), "doc")).alias("hub"),
-                                         F.count("*").alias("members")).where("members > 1")
-    members = stored(members.join(shared.select("band", F.col("hub.doc").alias("hub")), "band"), "band-members")
-    to_hubs = plausible(members.where("doc <> hub").select(F.col("doc").alias("a"), F.col("hub").alias("b")).distinct())
-    best = (to_hubs.groupBy("a").agg(F.slice(F.sort_array(F.collect_set(F.struct("estimate", "b")), False), 1, 2)
-                                     .alias("hubs")).select("a", F.explode("hubs").alias("hub"))
-            .select("a", F.col("hub.b").alias("b")))
-    links = stored(_confirmed(texts, stored(best, "hub-pairs"), size, percent), "hub-links")
-
-    rest = stored(plausible(_across(members, connected_components(links))).select("a", "b"), "other-pairs")
-    if not rest.isEmpty():
-        links = links.unionByName(_confirmed(texts, rest, size, percent))
+    shared = members.groupBy("band").agg(F.count("*").alias("members")).where("members > 1").select("band")
+    members = stored(members.join(shared, "band"), "band-members")
+    candidates = stored(members.select("doc").distinct(), "candidates")
+    sets = stored(texts.join(candidates, "doc", "left_semi").dropDuplicates(["doc"])
+                  .mapInArrow(_whole_sets(size), "doc bigint, shingles array<bigint>"), "shingle-sets")
+    facts = stored(classes.join(candidates, "doc", "left_semi").select("doc", "n", "bits"), "signatures")
+    links = _bucket_links(members, facts, sets, percent)
     found = connected_components(links).withColumnRenamed("node", "doc")
     labelled = (classes.select("digest", "doc").join(found, "doc", "left")
                 .select("digest", F.coalesce("component", "doc").alias("component")))
@@ -167,21 +151,61 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 80
                     F.coalesce(F.col("doc") == F.col("component"), F.lit(True)).alias("kept")))
 
 
-def _across(members: DataFrame, found: DataFrame) -> DataFrame:
-    """All pairs of bucket members that lie in different components.
+def _bucket_links(members: DataFrame, facts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links that join all bucket members whose sets reach the threshold.
 
-    In each bucket the members outside its largest component meet all others,
-    so a bucket that is one component, however large, gives no pair.
+    While comparing all pairs across components would be much work, the members
+    outside each bucket's largest component are compared with one hub inside it,
+    another one each time. Then all pairs that still lie in different components
+    are compared, so the result does not depend on the hubs.
+    """
+    most = PAIRS_PER_MEMBER * members.count()
+    links, found, before = None, None, math.inf
+    for turn in itertools.count():
+        mixed = _mixed_buckets(members, found, turn)
+        todo = mixed.where("component <> largest").agg(F.sum("members")).first()[0] or 0
+        if not todo and links is not None:
+            return links
+        hubs = todo > most and todo < 0.8 * before
+        pairs = stored(_plausible(mixed, facts, percent, hubs), "pairs")
+        new = _confirmed(pairs, sets, percent)
+        links = stored(new if links is None else links.unionByName(new), "links")
+        if not hubs:
+            return links
+        found, before = connected_components(links).withColumnRenamed("node", "doc"), todo
+
+
+def _mixed_buckets(members: DataFrame, found: DataFrame | None, turn: int) -> DataFrame:
+    """Members of the buckets that hold several components, with the bucket's largest one and a hub in it."""
+    labelled = members.withColumn("component", F.col("doc")) if found is None else members.join(
+        found, "doc", "left").select("band", "doc", F.coalesce("component", "doc").alias("component"))
+    parts = labelled.groupBy("band", "component").agg(
+        F.count("*").alias("n"), F.min(F.struct(F.xxhash64("doc", F.lit(turn)).alias("place"), "doc")).alias("hub"))
+    top = (parts.groupBy("band").agg(F.max(F.struct("n", "hub", "component")).alias("top"), F.sum("n").alias("members"),
+                                     F.count("*").alias("components")).where("components > 1")
+           .select("band", "members", F.col("top.component").alias("largest"), F.col("top.hub.doc").alias("hub")))
+    return stored(labelled.join(top, "band"), "mixed-buckets")
+
+
+def _plausible(mixed: DataFrame, facts: DataFrame, percent: int, hubs: bool) -> DataFrame:
+    """Pairs across components whose sizes allow the similarity and whose signatures suggest it.
+
+    With ``hubs``, each member meets the likeliest hub of its buckets only.
     """
-    labelled = members.join(found.withColumnRenamed("node", "doc"), "doc", "left").select(
-        "band", "doc", F.coalesce("component", "doc").alias("component"))
-    largest = (labelled.groupBy("band", "component").agg(F.count("*").alias("n")).groupBy("band")
-               .agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("components"))
-               .where("components > 1").select("band", F.col("top.component").alias("largest")))
-    mixed = stored(labelled.join(largest, "band"), "mixed-buckets")
-    few = mixed.where("component <> largest").select("band", F.col("doc").alias("x"), F.col("component").alias("of_x"))
-    return (few.join(mixed, "band").where("of_x <> component")
-            .select(F.least("x", "doc").alias("a"), F.greatest("x", "doc").alias("b")).distinct())
+    alike = ((F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
+             & (estimated_similarity(F.col("bits_a"), F.col("bits_b")) >= percent / 100 - MARGIN))
+    left = facts.select(F.col("doc").alias("a"), F.col("n").alias("n_a"), F.col("bits").alias("bits_a"))
+    right = facts.select(F.col("doc").alias("b"), F.col("n").alias("n_b"), F.col("bits").alias("bits_b"))
+    few = mixed.where("component <> largest").withColumnRenamed("doc", "a")
+    if hubs:
+        near = few.select("a", F.col("hub").alias("b")).distinct().join(left, "a").join(right, "b").where(alike)
+        likely = F.struct(estimated_similarity(F.col("bits_a"), F.col("bits_b")), "b")
+        return near.groupBy("a").agg(F.max(likely).alias("best")).select("a", F.col("best.b").alias("b"))
+    others = mixed.select("band", F.col("doc").alias("b"), F.col("component").alias("of_b"), F.col("largest").alias("top"))
+    once = (F.col("of_b") == F.col("top")) | (F.col("a") < F.col("b"))
+    return (few.select("band", "a", F.col("component").alias("of_a")).join(left, "a")
+            .join(others.join(right, "b"), "band").where((F.col("of_a") != F.col("of_b")) & once & alike)
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
 def minhash_groups(spark: SparkSession, folder: str) -> DataFrame:
