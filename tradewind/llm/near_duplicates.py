@@ -154,31 +154,31 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 80
 def _bucket_links(members: DataFrame, facts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links that join all bucket members whose sets reach the threshold.
 
-    While comparing all pairs across components would be much work, the members
+    While comparing all pairs across components would be much work, and the last hub saved most of it, the members
     outside each bucket's largest component are compared with one hub inside it,
     another one each time. Then all pairs that still lie in different components
     are compared, so the result does not depend on the hubs.
     """
     most = PAIRS_PER_MEMBER * members.count()
-    links, found, before = None, None, math.inf
+    labelled, links, before = members.withColumn("component", F.col("doc")), None, math.inf
     for turn in itertools.count():
-        mixed = _mixed_buckets(members, found, turn)
+        mixed = _mixed_buckets(labelled, turn)
         todo = mixed.where("component <> largest").agg(F.sum("members")).first()[0] or 0
         if not todo and links is not None:
             return links
-        hubs = todo > most and todo < 0.8 * before
+        hubs = todo > most and todo < before / 10
         pairs = stored(_plausible(mixed, facts, percent, hubs), "pairs")
         new = _confirmed(pairs, sets, percent)
         links = stored(new if links is None else links.unionByName(new), "links")
         if not hubs:
             return links
         found, before = connected_components(links).withColumnRenamed("node", "doc"), todo
+        labelled = stored(mixed.select("band", "doc").join(found, "doc", "left")
+                          .select("band", "doc", F.coalesce("component", "doc").alias("component")), "labelled-members")
 
 
-def _mixed_buckets(members: DataFrame, found: DataFrame | None, turn: int) -> DataFrame:
+def _mixed_buckets(labelled: DataFrame, turn: int) -> DataFrame:
     """Members of the buckets that hold several components, with the bucket's largest one and a hub in it."""
-    labelled = members.withColumn("component", F.col("doc")) if found is None else members.join(
-        found, "doc", "left").select("band", "doc", F.coalesce("component", "doc").alias("component"))
     parts = labelled.groupBy("band", "component").agg(
         F.count("*").alias("n"), F.min(F.struct(F.xxhash64("doc", F.lit(turn)).alias("place"), "doc")).alias("hub"))
     top = (parts.groupBy("band").agg(F.max(F.struct("n", "hub", "component")).alias("top"), F.sum("n").alias("members"),
