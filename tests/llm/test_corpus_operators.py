@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tradewind.llm import chat, fingerprints, language, licenses, mixing, packing, toxicity, url_filter
 from tradewind.llm.components import connected_components
 from tradewind.llm.embedding_join import embedding_groups
-from tradewind.llm.near_duplicates import near_duplicate_groups
+from tradewind.llm.near_duplicates import near_duplicate_groups, parities
 
 
 def _brute_components(ids, linked):
@@ -48,6 +48,15 @@ def test_near_duplicates_match_brute_force(spark):
     assert {r["doc_id"]: r["n_shingles"] for r in got if r["doc_id"] is not None} == {k: len(s) for k, s in sets.items()}
 
 
+def test_parities_never_differ_more_than_the_sets():
+    rng = np.random.default_rng(2)
+    for n in (1, 50, 5000):
+        a, b = (rng.integers(0, 3 * n, n).astype(np.uint64) for _ in "ab")
+        a, b = np.unique(a), np.unique(b)
+        apart = sum(int(x).bit_count() for x in (parities(a) ^ parities(b)).view(np.uint64))
+        assert apart <= len(np.setxor1d(a, b)) and (apart > 0 or n == 1)
+
+
 def test_embedding_links_match_brute_force(spark):
     rng = np.random.default_rng(5)
     x = rng.normal(size=(60, 8))

@@ -35,6 +35,8 @@ HASHES = BANDS * ROWS
 SIGNATURE_WORDS = HASHES // 32
 #: How far below the threshold an estimate may lie: over four standard errors of 160 two-bit cells.
 MARGIN = 0.18
+#: Places of the parities that rule out pairs before their whole sets are compared.
+PARITY_BITS = 1024
 #: Comparisons per bucket member above which hubs are tried first; results do not depend on it.
 PAIRS_PER_MEMBER = 20
 
@@ -67,6 +69,16 @@ def band_keys(least: np.ndarray) -> np.ndarray:
     return keys
 
 
+def parities(hashes: np.ndarray) -> np.ndarray:
+    """Whether an odd number of the set's hashes falls in each of ``PARITY_BITS`` places, packed into 64-bit words.
+
+    A hash that only one of two sets has changes one place, so two sets differ
+    in at least as many hashes as their parities differ in places.
+    """
+    odd = np.bincount((hashes & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _summaries(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,9 +104,10 @@ def _summaries(size: int):
 def _whole_sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingle_hashes(text, size).view(np.int64) for text in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))],
-                                             names=["doc", "shingles"])
+            sets = [shingle_hashes(text, size) for text in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
+                 pa.array([parities(s) for s in sets], pa.list_(pa.int64()))], names=["doc", "shingles", "parity"])
     return run
 
 
@@ -107,6 +120,12 @@ def estimated_similarity(a: Column, b: Column) -> Column:
     return (equal - 0.25) / 0.75
 
 
+def unequal_places(a: Column, b: Column) -> Column:
+    """Number of places in which two packed parities differ."""
+    apart = [F.bit_count(a[k].bitwiseXOR(b[k])) for k in range(PARITY_BITS // 64)]
+    return sum(apart[1:], apart[0])
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose whole sets reach the threshold."""
     left = sets.select(F.col("doc").alias("a"), F.col("shingles").alias("of_a"))
@@ -138,8 +157,8 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 80
     members = stored(members.join(shared, "band"), "band-members")
     candidates = stored(members.select("doc").distinct(), "candidates")
     sets = stored(texts.join(candidates, "doc", "left_semi").dropDuplicates(["doc"])
-                  .mapInArrow(_whole_sets(size), "doc bigint, shingles array<bigint>"), "shingle-sets")
-    facts = stored(classes.join(candidates, "doc", "left_semi").select("doc", "n", "bits"), "signatures")
+                  .mapInArrow(_whole_sets(size), "doc bigint, shingles array<bigint>, parity array<bigint>"), "shingle-sets")
+    facts = stored(classes.join(sets.select("doc", "parity"), "doc").select("doc", "n", "bits", "parity"), "signatures")
     links = _bucket_links(members, facts, sets, percent)
     found = connected_components(links).withColumnRenamed("node", "doc")
     labelled = (classes.select("digest", "doc").join(found, "doc", "left")
@@ -154,10 +173,11 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 80
 def _bucket_links(members: DataFrame, facts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links that join all bucket members whose sets reach the threshold.
 
-    While comparing all pairs across components would be much work, and the last hub saved most of it, the members
-    outside each bucket's largest component are compared with one hub inside it,
-    another one each time. Then all pairs that still lie in different components
-    are compared, so the result does not depend on the hubs.
+    While comparing all pairs across components would be much work, and the last
+    hub saved most of it, the members outside each bucket's largest component
+    are compared with one hub inside it, another one each time. Then all pairs
+    that still lie in different components are compared, so the result does not
+    depend on the hubs.
     """
     most = PAIRS_PER_MEMBER * members.count()
     labelled, links, before = members.withColumn("component", F.col("doc")), None, math.inf
@@ -188,14 +208,20 @@ def _mixed_buckets(labelled: DataFrame, turn: int) -> DataFrame:
 
 
 def _plausible(mixed: DataFrame, facts: DataFrame, percent: int, hubs: bool) -> DataFrame:
-    """Pairs across components whose sizes allow the similarity and whose signatures suggest it.
+    """Pairs across components whose sizes and parities allow the similarity and whose signatures suggest it.
 
+    Sets of ``n_a`` and ``n_b`` hashes that reach it differ in at most
+    ``(n_a + n_b) * (100 - percent) / (100 + percent)`` hashes.
     With ``hubs``, each member meets the likeliest hub of its buckets only.
     """
     alike = ((F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-             & (estimated_similarity(F.col("bits_a"), F.col("bits_b")) >= percent / 100 - MARGIN))
-    left = facts.select(F.col("doc").alias("a"), F.col("n").alias("n_a"), F.col("bits").alias("bits_a"))
-    right = facts.select(F.col("doc").alias("b"), F.col("n").alias("n_b"), F.col("bits").alias("bits_b"))
+             & (estimated_similarity(F.col("bits_a"), F.col("bits_b")) >= percent / 100 - MARGIN)
+             & (unequal_places(F.col("parity_a"), F.col("parity_b")) * (100 + percent)
+                <= (F.col("n_a") + F.col("n_b")) * (100 - percent)))
+    left = facts.select(F.col("doc").alias("a"), F.col("n").alias("n_a"), F.col("bits").alias("bits_a"),
+                        F.col("parity").alias("parity_a"))
+    right = facts.select(F.col("doc").alias("b"), F.col("n").alias("n_b"), F.col("bits").alias("bits_b"),
+                         F.col("parity").alias("parity_b"))
     few = mixed.where("component <> largest").withColumnRenamed("doc", "a")
     if hubs:
         near = few.select("a", F.col("hub").alias("b")).distinct().join(left, "a").join(right, "b").where(alike)
