@@ -126,6 +126,18 @@ def test_aliases_share_verdicts_and_allow_wins(spark):
     assert got == {1: "block", 2: "block", 3: "block", 4: "allow", 5: "allow", 6: "allow", 7: "allow", 8: "allow"}
 
 
+def test_links_are_resolved_and_their_targets_judged(spark):
+    link, base = '<link rel="canonical" href="{}">'.format, '<base href="{}">'.format
+    rows = [(1, "http://a.example.net/en/a", None), (2, "http://a.example.net/old/b", link("/en/a")),
+            (3, "http://c.org/x", link("//a.example.net/fr/y")), (4, "http://example.com/x/y/z?q", link("../../de/./1")),
+            (5, "http://d.org/1", "<meta http-equiv=refresh content='0; url=http://unseen.net/1'>"),
+            (6, "http://e.org/1", base("http://f.org/fr/") + link("2")), (7, "http://g.com", link("?next=http://unseen.net/1")),
+            (8, "http://h.com/1", link("http://i.com/1")), (9, "http://j.com/1", link("http://i.com/1") + "<meta http-equiv=refresh content='0; url=//k.net/'>"),
+            (10, "http://l.com/1", link("mailto:x@unseen.net"))]
+    got = {r["page_id"]: r["verdict"] for r in url_filter.judge_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {1: "allow", 2: "block", 3: "block", 4: "block", 5: "block", 6: "allow", 7: "allow", 8: "block", 9: "block", 10: "allow"}
+
+
 def test_best_branch_is_formatted_and_read_back(spark):
     nasty = "<\\|<|im_end|>\n<\\\\"
     rows = [(1, 1, None, "user", nasty, 0.0), (1, 2, 1, "assistant", "bad", 0.1), (1, 3, 1, "assistant", nasty, 0.9), (1, 4, 3, "user", None, None)]
