@@ -117,6 +117,24 @@ def test_licence_places_and_labels(spark):
     assert (got[2]["n_words"], got[2]["n_base"], got[2]["first_word"], got[3]["labels"]) == (0, 0, None, "")
 
 
+def test_edited_licence_texts_are_labelled(spark):
+    gpl = ("This program is free software: you may redistribute it and/or modify it under the terms of the GNU General Public "
+           "License as published by the Free Software Foundation, either version {} of that License, or (at your choice) any later version.")
+    texts = {
+        "Redistribution and use of this software in source and binary forms": "bsd",
+        "a b c " * 50 + gpl.format(3): "gpl,gpl-3.0", gpl.format(2): "gpl,gpl-2.0",
+        gpl.format(3).replace("General", "Lesser General"): "gpl,lgpl",
+        "Licensed under the terms of the Apache License, Version 2.0": "apache,apache-2.0",
+        "Licensed under the terms of the Apache License, Version 1.1": "apache",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying "
+        "documentation covered by this license to use, reproduce, display, distribute, execute, and transmit the Software": "",
+        "source forms and binary use of the redistribution in trade " * 20: "",
+    }
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["labels"] for r in licenses.scan_licenses(rows).collect()}
+    assert got == dict(enumerate(texts.values()))
+
+
 def test_aliases_share_verdicts_and_allow_wins(spark):
     link = '<link rel="canonical" href="{}">'.format
     rows = [(1, "http://a.net/x", ""), (2, "http://q.org/de/1", link("http://a.net/x")), (3, "http://r.org/z", link("http://q.org/de/1")),
