@@ -25,18 +25,26 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return language.identify_languages(docs, docs).where("accepted").select(*docs.columns)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a stored number in ``row``, as ids can be null or repeated."""
+    return stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each near-duplicate group; documents without an id all stay."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    kept = groups.where("kept and doc_id is not null").select("doc_id")
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where("doc_id is null")).select(*docs.columns)
+    """The document with the smallest id of each near-duplicate group; documents without an id all stay."""
+    rows = numbered(docs)
+    named = rows.where("doc_id is not null")
+    groups = near_duplicates.near_duplicate_groups(named.select(F.col("row").alias("doc_id"), "text"))
+    kept = (groups.select(F.col("doc_id").alias("row"), "component_id").join(named.select("row", "doc_id"), "row")
+            .groupBy("component_id").agg(F.min(F.struct("doc_id", "row")).alias("first")).select("first.row"))
+    return named.join(kept, "row", "left_semi").unionByName(rows.where("doc_id is null")).select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents repeated as often as the source mix takes them."""
-    copies = mixing.mix_sources(docs).where("copies > 0 and doc_id is not null").select("doc_id", "copies")
-    return (docs.join(copies, "doc_id").withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
+    rows = numbered(docs)
+    copies = mixing.mix_rows(rows).where("copies > 0").select("row", "copies")
+    return (rows.join(copies, "row").withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
             .select(*docs.columns))
 
 

@@ -48,9 +48,13 @@ def mix_sources(documents: DataFrame) -> DataFrame:
     copy. Equal rows are told apart by their order only. Only one line per
     source is gathered on the driver.
     """
+    return mix_rows(documents.withColumn("row", F.monotonically_increasing_id())).drop("row")
+
+
+def mix_rows(documents: DataFrame) -> DataFrame:
+    """``mix_sources`` for documents with a distinct number in ``row``, which is returned too."""
     rows = stored(documents.select("doc_id", "source", word_count(F.col("text")).alias("size"),
-                                   F.xxhash64("doc_id", F.lit("mix")).alias("place"),
-                                   F.monotonically_increasing_id().alias("row")), "mix-sizes")
+                                   F.xxhash64("doc_id", F.lit("mix")).alias("place"), "row"), "mix-sizes")
     sums = [(r["source"], r["size"], r["n"]) for r in
             rows.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()]
     plan = source_targets([(s, n) for s, n, _ in sums])
@@ -79,7 +83,7 @@ def mix_sources(documents: DataFrame) -> DataFrame:
     used = (queue.join(ahead, "part").withColumn("reached", reached).where(F.col("reached") <= budget)
             .groupBy("row").agg(F.count("*").alias("used")))
     return rows.join(used, "row", "left").select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * F.coalesce("used", F.lit(0))).alias("taken"),
+        "row", "doc_id", "size", "source_size", "target", (F.col("size") * F.coalesce("used", F.lit(0))).alias("taken"),
         F.when(F.col("size") == 0, 1).otherwise(F.coalesce("used", F.lit(0))).cast("int").alias("copies"))
 
 
