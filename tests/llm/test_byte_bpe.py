@@ -41,19 +41,20 @@ def test_ids_bytes_and_offsets(spark, reference):
 
 
 def test_blocks_of_a_long_text_give_the_same_ids(reference, monkeypatch):
-    text = " ".join(t for t in _texts() if t) * 3
-    whole = byte_bpe.piece_encoder(PATH).encode(text)
-    monkeypatch.setattr(byte_bpe, "BLOCK", 50)
-    monkeypatch.setattr(byte_bpe, "MOST_PIECES", 20)
-    parts = byte_bpe.piece_encoder(PATH).encode(text)
-    assert whole[0].tolist() == parts[0].tolist() == reference.encode_ordinary(text)
-    assert whole[1].tolist() == parts[1].tolist() and whole[2].tolist() == parts[2].tolist()
+    texts = [" ".join(t for t in _texts() if t) * 3, "", "a b", "x" * 300]
+    whole = byte_bpe.piece_encoder(PATH).encode(texts)
+    for name, value in (("BLOCK", 50), ("MOST_PIECES", 20), ("MOST_WAITING", 30)):
+        monkeypatch.setattr(byte_bpe, name, value)
+    parts = byte_bpe.piece_encoder(PATH).encode(texts)
+    assert all(a.tolist() == b.tolist() for a, b in zip(whole, parts, strict=True))
+    assert whole[1].tolist() == [number for text in texts for number in reference.encode_ordinary(text)]
 
 
-def test_split_characters_and_unknown_ids(spark):
+def test_split_characters_and_unknown_ids(spark, reference):
     rows = byte_bpe.encode_texts(spark.createDataFrame([("a𝔘𝔘b",), ("ab",), (None,)], "text string"), PATH)
     counts = rows.select(byte_bpe.split_characters(rows.starts, rows.ends).alias("n")).collect()
     assert [r["n"] for r in counts] == [2, 0, 0]
-    ids = spark.createDataFrame([([10 ** 8],), (None,), ([],)], "ids array<int>")
-    assert [r["decoded"] for r in byte_bpe.decode_ids(ids, PATH).collect()] == [None, None, b""]
+    ids = spark.createDataFrame([([10 ** 8, 5],), (None,), ([],), ([5, None],), ([-1],), ([64, 65],)], "ids array<int>")
+    assert [r["decoded"] for r in byte_bpe.decode_ids(ids, PATH).collect()] == [
+        None, None, b"", None, None, reference.decode_bytes([64, 65])]
     assert byte_bpe.encode_texts(rows.limit(0), PATH).count() == 0

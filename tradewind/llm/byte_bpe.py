@@ -16,11 +16,12 @@ from __future__ import annotations
 import base64
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +37,11 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Characters that are cut into pieces at a time; texts are cut where two pieces always meet.
 BLOCK = 1_000_000
 #: Distinct pieces that a task remembers before it starts anew.
-MOST_PIECES = 500_000
+MOST_PIECES = 400_000
+#: Pieces that are looked up together.
+MOST_WAITING = 200_000
+#: Bytes or tokens that are converted before their rows are passed on.
+SLICE = 1_000_000
 
 _PIECES = regex.compile(SPLIT)
 _PIECE_END = regex.compile(r"\S(?= \S)")
@@ -55,10 +60,15 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def token_names(tokens: Iterable[bytes]) -> dict[bytes, str]:
+    """Each token written with the characters that stand for its bytes."""
+    table = byte_characters()
+    return {token: "".join(table[b] for b in token) for token in tokens}
+
+
 def tokenizer_from_ranks(ranks: dict[bytes, int]) -> Tokenizer:
     """A tokenizer for single pieces that merges whatever pair gives the token of the lowest rank."""
-    table = byte_characters()
-    names = {token: "".join(table[b] for b in token) for token in ranks}
+    names = token_names(ranks)
     merges = []
     for token in sorted(ranks, key=ranks.get):
         halves = [(token[:k], token[k:]) for k in range(1, len(token)) if token[:k] in ranks and token[k:] in ranks]
@@ -90,21 +100,22 @@ class PieceEncoder:
     def _forget(self) -> None:
         self.places: dict[str, int] = {}
         self.first, self.count, self.length = array("q"), array("q"), array("q")
-        self.ids, self.starts, self.ends = array("i"), array("q"), array("q")
+        self.ids, self.starts, self.ends = array("i"), array("i"), array("i")
 
     def _learn(self, pieces: list[str]) -> None:
-        for piece, found in zip(pieces, self.tokenizer.encode_batch(pieces, add_special_tokens=False), strict=True):
-            self.places[piece] = len(self.first)
-            self.first.append(len(self.ids))
-            self.count.append(len(found.ids))
-            self.length.append(len(piece))
-            self.ids.extend(found.ids)
-            for start, end in found.offsets:
-                self.starts.append(start)
-                self.ends.append(end)
-
-    def block(self, pieces: list[str], at: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
-        """Ids, starts and ends of the tokens of ``pieces``, which begin at character ``at``, and where they end."""
+        found = self.tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
+        count = np.bincount(np.array(found.word_ids, np.int64), minlength=len(pieces))
+        offsets = np.array(found.offsets, np.int32)
+        self.places.update(zip(pieces, range(len(self.places), len(self.places) + len(pieces))))
+        self.first.frombytes((len(self.ids) + np.cumsum(count) - count).tobytes())
+        self.count.frombytes(count.tobytes())
+        self.length.extend(map(len, pieces))
+        self.ids.extend(found.ids)
+        self.starts.frombytes(offsets[:, 0].tobytes())
+        self.ends.frombytes(offsets[:, 1].tobytes())
+
+    def _tokens(self, pieces: list[str], at: int) -> tuple[np.ndarray, ...]:
+        """For each piece its number of tokens, and for each token its id, start and end; the first piece starts at ``at``."""
         if len(self.places) > MOST_PIECES:
             self._forget()
         new = set(pieces).difference(self.places)
@@ -112,20 +123,38 @@ class PieceEncoder:
             self._learn(list(new))
         place = np.fromiter(map(self.places.__getitem__, pieces), np.int64, len(pieces))
         count, length = np.frombuffer(self.count, np.int64)[place], np.frombuffer(self.length, np.int64)[place]
-        tokens, begins = np.cumsum(count), at + np.cumsum(length) - length
-        row = np.repeat(np.frombuffer(self.first, np.int64)[place] - tokens + count, count) + np.arange(tokens[-1])
-        shift = np.repeat(begins, count)
-        return (np.frombuffer(self.ids, np.int32)[row], np.frombuffer(self.starts, np.int64)[row] + shift,
-                np.frombuffer(self.ends, np.int64)[row] + shift, int(begins[-1] + length[-1]))
-
-    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Token ids of a text with the first character of each and the one after its last."""
-        at, blocks = 0, [(np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64))]
-        for pieces in pieces_of(text):
-            *arrays, at = self.block(pieces, at)
-            blocks.append(arrays)
-        ids, starts, ends = (np.concatenate(parts) for parts in zip(*blocks, strict=True))
-        return ids, starts.astype(np.int32), ends.astype(np.int32)
+        row = np.repeat(np.frombuffer(self.first, np.int64)[place] - np.cumsum(count) + count, count)
+        row += np.arange(len(row))
+        begin = np.repeat(at + np.cumsum(length) - length, count)
+        return (count, np.frombuffer(self.ids, np.int32)[row], np.frombuffer(self.starts, np.int32)[row] + begin,
+                np.frombuffer(self.ends, np.int32)[row] + begin)
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The number of tokens of each text, and for all tokens the id, its first character and the one after its last."""
+        counts, parts = np.zeros(len(texts), np.int64), [(np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64))]
+        pieces, blocks, at = [], [], 0
+
+        def look_up() -> None:
+            nonlocal at
+            rows, sizes = np.array(blocks).reshape(-1, 2).T
+            count, *tokens = self._tokens(pieces, at)
+            parts.append(tokens)
+            counts[:] += np.bincount(np.repeat(rows, sizes), count, len(texts)).astype(np.int64)
+            at += sum(map(len, pieces))
+            pieces.clear(), blocks.clear()
+
+        for row, text in enumerate(texts):
+            for block in pieces_of(text):
+                pieces.extend(block)
+                blocks.append((row, len(block)))
+                if len(pieces) >= MOST_WAITING:
+                    look_up()
+        if pieces:
+            look_up()
+        ids, starts, ends = (np.concatenate(part) for part in zip(*parts, strict=True))
+        length = np.fromiter(map(len, texts), np.int64, len(texts))
+        before = np.repeat(np.cumsum(length) - length, counts)
+        return counts, ids, (starts - before).astype(np.int32), (ends - before).astype(np.int32)
 
 
 @lru_cache(maxsize=1)
@@ -133,12 +162,48 @@ def piece_encoder(path: str) -> PieceEncoder:
     return PieceEncoder(path)
 
 
+class ByteDecoder:
+    """Reads token ids back as bytes."""
+
+    def __init__(self, path: str):
+        ranks = read_ranks(path)
+        names = token_names(ranks)
+        back = {ord(character): byte for byte, character in enumerate(byte_characters())}
+        self.length = np.zeros(max(ranks.values()) + 2, np.int64)  # the last place is for unknown ids
+        self.first = np.zeros_like(self.length)
+        numbers = np.fromiter(ranks.values(), np.int64, len(ranks))
+        self.length[numbers] = [len(token) for token in ranks]
+        self.first[numbers] = np.cumsum(self.length[numbers]) - self.length[numbers]
+        self.bytes = np.frombuffer("".join(map(names.get, ranks)).translate(back).encode("latin-1"), np.uint8)
+
+    def decode(self, rows: pa.ListArray) -> pa.Array:
+        """The bytes of each row's ids in order; null for null rows and rows with unknown or null ids."""
+        bounds = rows.offsets.to_numpy() - rows.offsets[0].as_py()
+        ids = pc.fill_null(rows.flatten(), -1).to_numpy().astype(np.int64)
+        ids = np.where((ids < 0) | (ids >= len(self.length)), len(self.length) - 1, ids)
+        length = self.length[ids]
+        ends = np.cumsum(length)
+        place = np.repeat(self.first[ids] - ends + length, length)
+        place += np.arange(len(place))
+        unknown = np.concatenate([[0], np.cumsum(length == 0)])[bounds]
+        data = np.concatenate([[0], ends])[bounds].astype(np.int32)
+        decoded = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(data), pa.py_buffer(self.bytes[place])])
+        return pc.if_else(pc.and_(rows.is_valid(), pa.array(np.diff(unknown) == 0)), decoded, pa.scalar(None, pa.binary()))
+
+
 @lru_cache(maxsize=1)
-def token_bytes(path: str) -> dict[int, bytes]:
-    """The bytes of each token id, read back from the characters that stand for them."""
-    back = {character: byte for byte, character in enumerate(byte_characters())}
-    names = tokenizer_from_ranks(read_ranks(path)).get_vocab()
-    return {number: bytes(map(back.__getitem__, name)) for name, number in names.items()}
+def byte_decoder(path: str) -> ByteDecoder:
+    return ByteDecoder(path)
+
+
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Runs of rows whose last column holds about ``SLICE`` bytes or items together."""
+    values = batch.column(batch.num_columns - 1)
+    size = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+    part = np.cumsum(pc.fill_null(size(values), 0).to_numpy(zero_copy_only=False)) // SLICE
+    starts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+    for start, end in zip(starts, starts[1:]):
+        yield batch.slice(start, end - start)
 
 
 def _with_columns(df: DataFrame, source: str, fields: list[tuple[str, T.DataType]], convert) -> DataFrame:
@@ -149,7 +214,8 @@ def _with_columns(df: DataFrame, source: str, fields: list[tuple[str, T.DataType
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *convert(batch.column(batch.num_columns - 1))], names=names)
+            for rows in _slices(batch):
+                yield pa.RecordBatch.from_arrays([*rows.columns[:-1], *convert(rows.column(rows.num_columns - 1))], names=names)
 
     rows = df.select(*[F.col(f"`{f.name}`") for f in kept], F.col(f"`{source}`").alias("__source"))
     return rows.mapInArrow(run, T.StructType(kept + [T.StructField(name, kind) for name, kind in fields]))
@@ -163,11 +229,9 @@ def encode_texts(documents: DataFrame, path: str, text: str = "text") -> DataFra
     columns with these names are replaced; all others are kept.
     """
     def convert(texts: pa.Array) -> list[pa.Array]:
-        encoder = piece_encoder(path)
-        found = [encoder.encode(value.as_py() or "") for value in texts]
-        bounds = pa.array(np.cumsum([0] + [len(ids) for ids, _, _ in found]), pa.int32())
-        return [pa.ListArray.from_arrays(bounds, pa.array(np.concatenate(parts), pa.int32()))
-                for parts in (zip(*found, strict=True) if found else [[np.empty(0, np.int32)]] * 3)]
+        counts, *tokens = piece_encoder(path).encode([text or "" for text in texts.to_pylist()])
+        bounds = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
+        return [pa.ListArray.from_arrays(bounds, pa.array(values)) for values in tokens]
 
     numbers = T.ArrayType(T.IntegerType())
     return _with_columns(documents, text, [("ids", numbers), ("starts", numbers), ("ends", numbers)], convert)
@@ -180,12 +244,7 @@ def decode_ids(encoded: DataFrame, path: str, ids: str = "ids") -> DataFrame:
     An existing column ``decoded`` is replaced. ``decoded_text`` reads the bytes as text.
     """
     def convert(rows: pa.Array) -> list[pa.Array]:
-        of = token_bytes(path)
-
-        def joined(row: pa.ListScalar) -> bytes | None:
-            tokens = list(map(of.get, row.values.to_numpy(zero_copy_only=False).tolist())) if row.is_valid else [None]
-            return None if None in tokens else b"".join(tokens)
-        return [pa.array(map(joined, rows), pa.binary())]
+        return [byte_decoder(path).decode(rows)]
 
     return _with_columns(encoded, ids, [("decoded", T.BinaryType())], convert)
 
