@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tradewind import schemas
 from tradewind.sources.feeds import allow_duplicate_keys, whole_json
-from tradewind.sources.store import TableStore
+from tradewind.plans import loads
 from tradewind.streaming.ingest_stream import apply_pages
 
 
@@ -24,14 +24,16 @@ def _page(number, hour, symbol, price=10.0):
 def landing(spark, tmp_path):
     trade, sector = str(tmp_path / "trade"), str(tmp_path / "sector")
     spark.createDataFrame([], schemas.FEED_PAGES).write.parquet(sector)
-    store = TableStore(spark, str(tmp_path / "store"))
+    spark.createDataFrame([(1, "OLD.N0000", 9.0, None, 9.0, 9.0, None, 1, 1.0, 1, 0.0, dt.datetime(2026, 5, 5, 9))],
+                          schemas.STOCK_PRICES).write.parquet(str(tmp_path / "buf_stock_prices.parquet"))
+    db = loads.open_database(spark, str(tmp_path), ["buf_stock_prices"])
     company = spark.createDataFrame([], schemas.FEED_COMPANY_INFO)
 
     def arrive(*pages):
         batch = spark.createDataFrame(list(pages), schemas.FEED_PAGES)
         batch.write.mode("append").parquet(trade)
-        apply_pages(spark, store, batch, trade, sector, company)
-        return sorted(r["symbol"][:3] for r in store.read("buf_stock_prices").collect())
+        apply_pages(db, batch, trade, sector, company)
+        return sorted(r["symbol"][:3] for r in db.read("buf_stock_prices").collect())
     return arrive
 
 
@@ -47,7 +49,8 @@ def test_late_older_run_does_not_replace_the_newer(landing):
 
 def test_run_with_invalid_second_half_is_rejected_whole(landing):
     landing(_page(1, 15, "AAA"))
-    assert landing(_page(2, 15, "BBB", price=-1.0)) == []
+    assert landing(_page(2, 15, "BBB", price=-1.0)) == ["OLD"]
+    assert landing(_page(3, 16, "CCC")) == ["CCC"]
 
 
 def test_text_after_the_json_value_is_not_accepted(spark):

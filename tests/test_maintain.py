@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from tradewind import schemas
 from tradewind.operators import maintain
 from tradewind.plans import jobs, loads
-from tradewind.sources.store import TableStore
+from tradewind.sources.database import Database
 
 AT = dt.datetime(2026, 5, 8, 18, 0)
 T1, T2, T3 = (dt.datetime(2026, 4, 24, 15, 0), dt.datetime(2026, 4, 27, 15, 0), dt.datetime(2026, 4, 28, 15, 0))
@@ -100,66 +99,105 @@ def test_refresh_only_on_fridays(spark):
     assert _rows(maintain.select_refresh_symbols(quotes, runs, force=True), "symbol") == [("A",), ("B",)]
 
 
-def _snapshot(store):
-    return {name: sorted((tuple(r) for r in store.read(name).collect()), key=repr)
-            for name in jobs.BUFFER_TABLES + jobs.WAREHOUSE_TABLES}
+def test_runs_upsert_in_fetch_order(spark):
+    quotes = spark.createDataFrame(
+        [(0, 0, T1, "A", "x"), (1, 0, T2, "A", None), (2, 0, T2, "B", None), (3, 0, T3, "B", "z"), (4, 0, T2, "C", None)],
+        "landing_id long, position int, fetched_at timestamp_ntz, symbol string, name string")
+    start = dim(spark, [d("A", "old", "S")])
+    one_by_one = start
+    for at in (T1, T2, T3):
+        one_by_one = maintain.upsert_symbols(one_by_one, quotes.where(F.col("fetched_at") == F.lit(at)), at)
+    assert _rows(maintain.upsert_runs(start, quotes), "symbol", "name", "sector", "last_updated") == _rows(
+        one_by_one, "symbol", "name", "sector", "last_updated")
+
+
+def _snapshot(db):
+    return {name: sorted((tuple(r) for r in db.read(name).collect()), key=repr)
+            for name in jobs.BUFFER_TABLES + jobs.WAREHOUSE_TABLES + ["sync_reports"]}
 
 
 @pytest.fixture(scope="module")
-def clean_sync(spark, sf001):
-    store = loads.open_store(spark, sf001, loads._ALL, "test-sync")
-    jobs.sync_tables(spark, store, AT, purge=True)
-    return _snapshot(store)
+def clean_sync(spark, sf0001):
+    db = loads.open_database(spark, sf0001, loads._ALL)
+    jobs.sync_tables(db, AT, purge=True)
+    return _snapshot(db)
 
 
 @pytest.mark.parametrize("stop", ["dimension", "fact_stock_prices:append", "fact_sector_indices:append",
                                   "buf_stock_prices:purge"])
-def test_sync_resumes_after_any_step(spark, sf001, clean_sync, stop):
-    store = loads.open_store(spark, sf001, loads._ALL, "test-resume")
+def test_sync_resumes_after_any_step(spark, sf0001, clean_sync, stop):
+    db = loads.open_database(spark, sf0001, loads._ALL)
     with pytest.raises(loads.StopJob):
-        jobs.sync_tables(spark, store, AT, purge=True, on_step=loads._stop_at(stop))
-    restarted = TableStore(spark, store.root)  # a new process reads the committed state
-    jobs.sync_tables(spark, restarted, AT, purge=True)
-    assert _snapshot(restarted) == clean_sync
-
-
-def test_sync_twice_changes_nothing(spark, sf001):
-    store = loads.open_store(spark, sf001, loads._ALL, "test-twice")
-    jobs.sync_tables(spark, store, AT)
-    once = _snapshot(store)
-    jobs.sync_tables(spark, store, AT)
-    assert _snapshot(store) == once
-
+        jobs.sync_tables(db, AT, purge=True, on_step=loads._stop_at(stop))
+    jobs.sync_tables(Database(spark, db.name), AT, purge=True)
+    assert _snapshot(db) == clean_sync
 
-def test_ingest_rerun_equals_one_run(spark, sf001):
-    day = dt.date(2026, 4, 29)
-    one = loads._ingested(spark, sf001, day, False)
-    again = loads.rerun_ingest_day(spark, sf001, day)
-    want = one.read("buf_stock_prices", dates=[day.isoformat()]).select(*loads.PRICE_COLUMNS)
-    assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
 
+def test_sync_stopped_between_two_dates_loses_nothing(spark, sf0001, clean_sync, monkeypatch):
+    db, overwrite = loads.open_database(spark, sf0001, loads._ALL), Database.overwrite
+    written = []
 
-def test_ingest_writes_latest_accepted_run(spark, sf001):
-    day = dt.date(2026, 4, 29)
-    rows = loads.ingest_day(spark, sf001, day).collect()
-    stamps = {r["extracted_at"] for r in rows}
-    assert len(stamps) == 1 and max(stamps).date() == day
-
-
-def test_store_keeps_committed_state_on_a_stopped_write(spark):
-    root = tempfile.mkdtemp(prefix="tradewind-store-")
-    store = TableStore(spark, root)
-    store.replace("buf_stock_prices", prices(spark, [(1, (T1, 1.0)), (2, (T2, 2.0))]))
-    before = sorted(map(tuple, store.read("buf_stock_prices").collect()), key=repr)
-
-    class Boom(Exception):
-        pass
-
-    def failing(df):
-        raise Boom()
-
-    bad = prices(spark, [(3, (T2, 5.0))]).withColumn("price", F.udf(lambda x: failing(x), "double")("price"))
-    with pytest.raises(Exception):
-        store.replace_dates("buf_stock_prices", bad, [T2.date().isoformat()])
-    after = TableStore(spark, root).read("buf_stock_prices").collect()
-    assert sorted(map(tuple, after), key=repr) == before
+    def stop_after_first_price_date(self, table, rows):
+        if table == "fact_stock_prices" and written:
+            raise loads.StopJob(table)
+        overwrite(self, table, rows)
+        written.extend([table] if table == "fact_stock_prices" else [])
+    monkeypatch.setattr(Database, "overwrite", stop_after_first_price_date)
+    with pytest.raises(loads.StopJob):
+        jobs.sync_tables(db, AT, purge=True)
+    monkeypatch.setattr(Database, "overwrite", overwrite)
+    jobs.sync_tables(db, AT, purge=True)
+    assert _snapshot(db) == clean_sync
+
+
+def test_sync_matches_its_steps(spark, sf0001, clean_sync):
+    want = {"fact_stock_prices": loads.replace_overlap, "fact_sector_indices": loads.sync_sector_facts}
+    for table, step in want.items():
+        assert clean_sync[table] == sorted(map(tuple, step(spark, sf0001).collect()), key=repr)
+    counts = {r["set_name"]: r["row_count"] for r in loads.sync_counts(spark, sf0001).collect()}
+    report = {r[1]: r[2:] for r in clean_sync["sync_reports"]}
+    assert report["fact_stock_prices"][1] == counts["price_increment"]
+    assert report["fact_stock_prices"][4] == counts["price_lost"]
+    assert report["fact_sector_indices"][1] == counts["sector_increment"]
+
+
+@pytest.mark.parametrize("day", [dt.date(2026, 4, 29), dt.date(2026, 5, 8)])
+def test_ingest_stopped_after_any_step_equals_one_run(spark, sf0001, day):
+    checked = jobs.check_landed(loads.landed(spark, sf0001), [day])
+
+    def state(db):
+        return {t: sorted((tuple(r) for r in db.read(t).collect()), key=repr) for t in jobs.BUFFER_TABLES}
+    clean = loads.open_database(spark, sf0001, jobs.BUFFER_TABLES)
+    jobs.ingest_days(clean, checked, [day], force=True)
+    db = loads.open_database(spark, sf0001, jobs.BUFFER_TABLES)
+    for stop in ("symbols", "prices", "sectors"):
+        with pytest.raises(loads.StopJob):
+            jobs.ingest_days(db, checked, [day], force=True, on_step=loads._stop_at(stop))
+    jobs.ingest_days(db, checked, [day], force=True)
+    assert state(db) == state(clean)
+    stamps = {r["extracted_at"] for r in db.read("buf_stock_prices", [day]).collect()}
+    assert len(stamps) == 1
+
+
+def test_failed_write_keeps_the_old_rows(spark, tmp_path):
+    db = Database(spark, "kept_rows", str(tmp_path / "db"))
+    db.create("buf_stock_prices", prices(spark, [(1, (T1, 1.0)), (2, (T2, 2.0))]))
+    before = sorted(map(tuple, db.read("buf_stock_prices").collect()), key=repr)
+    bad = prices(spark, [(3, (T2, 5.0))]).withColumn("price", F.raise_error(F.lit("stopped")).cast("double"))
+    with pytest.raises(Exception, match="stopped"):
+        db.replace_dates("buf_stock_prices", bad, [T2.date()])
+    assert sorted(map(tuple, db.read("buf_stock_prices").collect()), key=repr) == before
+    db.replace_dates("buf_stock_prices", prices(spark, []), [T2.date()])
+    assert db.dates("buf_stock_prices") == [T1.date()]
+
+
+def test_replay_reports_add_up(spark, sf0001):
+    db = loads.open_database(spark, sf0001, loads._ALL)
+    before = {t: db.read(t).count() for t, _ in jobs.FACT_PAIRS}
+    reports = jobs.replay_days(db, loads.landed(spark, sf0001)).collect()
+    assert len({(r["load_date"], r["table_name"]) for r in reports}) == len(reports) == 2 * len({r["load_date"] for r in reports})
+    for table, _ in jobs.FACT_PAIRS:
+        mine = [r for r in reports if r["table_name"] == table]
+        assert before[table] + sum(r["copied_rows"] - r["replaced_rows"] for r in mine) == db.read(table).count()
+    lost = loads.lost_buffer_rows(spark, sf0001).count()
+    assert min(reports, key=lambda r: (r["load_date"], r["table_name"] != "fact_stock_prices"))["lost_rows"] == lost

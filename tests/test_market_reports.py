@@ -8,7 +8,7 @@ import pytest
 
 from tables import dim_row, price_row, sector_row, write_tables
 from tradewind.plans import jobs, market_reports
-from tradewind.session import new_work_dir
+from tradewind.plans import loads
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +40,6 @@ def test_sector_summary_counts_every_row(spark, folder):
 
 
 def test_absent_buffer_tables_are_created_empty(spark, folder):
-    store = jobs.open_store(spark, new_work_dir(spark, "absent"), {n: f"{folder}/{n}.parquet" for n in jobs.BUFFER_TABLES})
-    jobs.declare_tables(spark, store, jobs.BUFFER_TABLES)
-    assert [store.read(n).count() for n in jobs.BUFFER_TABLES] == [0, 0, 0]
+    db = loads.open_database(spark, folder, jobs.BUFFER_TABLES)
+    db.declare(jobs.BUFFER_TABLES)
+    assert [db.read(n).count() for n in jobs.BUFFER_TABLES] == [0, 0, 0]

@@ -125,6 +125,18 @@ def whole(field: Column, required: bool, spark_type: str = "bigint",
     return Field(value, bad)
 
 
+def rounded(field: Column) -> Field:
+    """An optional bigint from any number or numeric text, rounded with halves away from zero.
+
+    Values outside the bigint range are bad; an absent or null field is NULL.
+    """
+    ok, d = _valid_number(field)
+    exact = F.try_variant_get(field, "$", "decimal(38,18)")
+    near = F.when(exact.isNotNull(), F.round(exact).try_cast("bigint")).otherwise(F.round(d).try_cast("bigint"))
+    present = _present(field)
+    return Field(F.when(present & ok, near), present & ~(ok & near.isNotNull()))
+
+
 def error_list(checks: dict[str, Column]) -> Column:
     """Sorted, distinct names of the fields whose ``bad`` column is true."""
     names = [F.when(bad, F.lit(name)) for name, bad in checks.items()]

@@ -51,6 +51,10 @@ def upsert_symbols(dim: DataFrame, quotes: DataFrame, at: dt.datetime) -> DataFr
     ``last_updated = at``.
     """
     batch = last_quote_per_symbol(quotes).withColumnRenamed("symbol", "_b_symbol")
+    return _with_batch(dim, batch, _ts(at))
+
+
+def _with_batch(dim: DataFrame, batch: DataFrame, at: F.Column) -> DataFrame:
     joined = dim.join(batch, dim["symbol"] == batch["_b_symbol"], "full_outer")
     known = F.col("symbol").isNotNull()
     return joined.select(
@@ -59,18 +63,36 @@ def upsert_symbols(dim: DataFrame, quotes: DataFrame, at: dt.datetime) -> DataFr
          .otherwise(F.coalesce("batch_name", F.lit(schemas.DEFAULT_SECTOR))).alias("name"),
         F.when(known, F.col("sector")).otherwise(F.lit(schemas.DEFAULT_SECTOR)).alias("sector"),
         *[F.col(c) for c in INFO_COLUMNS],
-        F.when(known, F.col("last_updated")).otherwise(_ts(at)).alias("last_updated"),
+        F.when(known, F.col("last_updated")).otherwise(at).alias("last_updated"),
     )
 
 
-def _id(df: DataFrame, name: str):
-    return F.col(name).cast("long") if name in df.columns else F.lit(None).cast("long").alias(name)
+def upsert_runs(dim: DataFrame, quotes: DataFrame) -> DataFrame:
+    """The dimension after the symbols of several runs are upserted in fetch order, each clocked at its fetch time.
+
+    Each run names a symbol by its last quote. The last such name that is not NULL
+    counts, and a new symbol is dated by the first run that quotes it.
+    """
+    named = quotes.groupBy("symbol", "fetched_at").agg(F.max_by("name", F.struct("landing_id", "position")).alias("name"))
+    batch = named.groupBy(F.col("symbol").alias("_b_symbol")).agg(
+        F.max_by("name", F.when(F.col("name").isNotNull(), F.col("fetched_at"))).alias("batch_name"),
+        F.min("fetched_at").alias("_first"))
+    return _with_batch(dim, batch, F.col("_first"))
+
+
+def quote_ids() -> F.Column:
+    """An id for each landed record: its page's number above, its position below.
+
+    Ids grow in load order, never repeat and are the same in every rerun, without a
+    counter. They lie above the serial ids of older rows as long as those stay below 2**32.
+    """
+    return F.shiftleft(F.col("landing_id") + 1, 32).bitwiseOR(F.col("position").cast("bigint"))
 
 
 def quotes_as_prices(quotes: DataFrame) -> DataFrame:
-    """Valid quotes as price rows: casts applied, the name dropped (id kept if present)."""
+    """Valid quotes as price rows: casts applied, the name dropped."""
     return quotes.select(
-        _id(quotes, "fact_id"),
+        quote_ids().alias("fact_id"),
         "symbol", "price", "open_price", "high", "low", "prev_close",
         F.col("volume").cast("long").alias("volume"),
         F.col("turnover").cast("double").alias("turnover"),
@@ -79,8 +101,8 @@ def quotes_as_prices(quotes: DataFrame) -> DataFrame:
 
 
 def sectors_as_facts(entries: DataFrame) -> DataFrame:
-    """Valid sector entries as sector fact rows (id kept if present)."""
-    return entries.select(_id(entries, "sector_id"), *validate.SECTOR_COLUMNS)
+    """Valid sector entries as sector fact rows."""
+    return entries.select(quote_ids().alias("sector_id"), *validate.SECTOR_COLUMNS)
 
 
 def replace_day(fact: DataFrame, batch: DataFrame, day: dt.date, ts: str = "extracted_at") -> DataFrame:
@@ -106,24 +128,24 @@ def latest_info_per_symbol(info: DataFrame) -> DataFrame:
     """The latest usable reply per symbol, by fetch time then landing id."""
     order = F.struct("fetched_at", "landing_id")
     payload = F.struct(F.col("isin"), F.col("beta_value"), F.col("market_cap").alias("market_cap_total"),
-                       F.col("issued_quantity"))
+                       F.col("issued_quantity"), F.col("refreshed_at").alias("last_updated"))
     return (info.groupBy("symbol").agg(F.max_by(payload, order).alias("_i"))
-            .select(F.col("symbol").alias("_i_symbol"), *[F.col(f"_i.{c}").alias(f"_i_{c}") for c in INFO_COLUMNS]))
+            .select(F.col("symbol").alias("_i_symbol"), *[F.col(f"_i.{c}").alias(f"_i_{c}") for c in [*INFO_COLUMNS, "last_updated"]]))
 
 
-def apply_company_info(dim: DataFrame, info: DataFrame, at: dt.datetime) -> DataFrame:
+def apply_company_info(dim: DataFrame, info: DataFrame, at: dt.datetime | None = None) -> DataFrame:
     """Overwrite ISIN, beta, cap and quantity of matched listings, NULLs included.
 
-    Matched rows also get ``last_updated = at``; replies for unknown symbols
-    add nothing.
+    Matched rows also get ``last_updated = at``, by default the reply's own
+    ``refreshed_at``; replies for unknown symbols add nothing.
     """
-    latest = latest_info_per_symbol(info)
+    latest = latest_info_per_symbol(info if at is None else info.withColumn("refreshed_at", _ts(at)))
     joined = dim.join(latest, dim["symbol"] == latest["_i_symbol"], "left")
     matched = F.col("_i_symbol").isNotNull()
     return joined.select(
         "symbol", "name", "sector",
         *[F.when(matched, F.col(f"_i_{c}")).otherwise(F.col(c)).alias(c) for c in INFO_COLUMNS],
-        F.when(matched, _ts(at)).otherwise(F.col("last_updated")).alias("last_updated"),
+        F.when(matched, F.col("_i_last_updated")).otherwise(F.col("last_updated")).alias("last_updated"),
     )
 
 

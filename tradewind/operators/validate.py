@@ -125,10 +125,15 @@ def gate_runs(trade_pages: DataFrame, sector_pages: DataFrame) -> DataFrame:
     are grouped aggregates (combined map-side), so a large run is never held
     by one task.
     """
-    quotes = checked_quotes(trade_pages).select(
+    return gate_checked(checked_quotes(trade_pages), checked_sectors(sector_pages), trade_pages, sector_pages)
+
+
+def gate_checked(quotes: DataFrame, sectors: DataFrame, trade_pages: DataFrame, sector_pages: DataFrame) -> DataFrame:
+    """As ``gate_runs``, from records that are checked already and the pages that they come from."""
+    quotes = quotes.select(
         "fetched_at", F.lit(1).alias("q"), (F.size("errors") > 0).cast("int").alias("qi"),
         F.lit(0).alias("si"), F.lit(0).alias("u"))
-    sectors = checked_sectors(sector_pages).select(
+    sectors = sectors.select(
         "fetched_at", F.lit(0).alias("q"), F.lit(0).alias("qi"),
         (F.size("errors") > 0).cast("int").alias("si"), F.lit(0).alias("u"))
     pages = (feeds.parsed_pages(trade_pages).unionByName(feeds.parsed_pages(sector_pages))
@@ -146,9 +151,14 @@ def gate_runs(trade_pages: DataFrame, sector_pages: DataFrame) -> DataFrame:
 
 def quarantine_records(trade_pages: DataFrame, sector_pages: DataFrame) -> DataFrame:
     """Every rejected quote, sector entry and unreadable page, with its reasons."""
-    q = (checked_quotes(trade_pages).where(F.size("errors") > 0)
+    return rejected_of(checked_quotes(trade_pages), checked_sectors(sector_pages), trade_pages, sector_pages)
+
+
+def rejected_of(quotes: DataFrame, sectors: DataFrame, trade_pages: DataFrame, sector_pages: DataFrame) -> DataFrame:
+    """As ``quarantine_records``, from records that are checked already and the pages that they come from."""
+    q = (quotes.where(F.size("errors") > 0)
          .select(F.lit("quote").alias("feed"), "landing_id", "fetched_at", "position", "errors"))
-    s = (checked_sectors(sector_pages).where(F.size("errors") > 0)
+    s = (sectors.where(F.size("errors") > 0)
          .select(F.lit("sector").alias("feed"), "landing_id", "fetched_at", "position", "errors"))
 
     def bad_pages(pages, feed):

@@ -1,26 +1,26 @@
 """The load jobs: daily ingest into the buffer and buffer-to-warehouse sync.
 
-Both jobs work on a :class:`~tradewind.sources.store.TableStore`. Each step
-computes a table's next state from committed state, writes it, and commits;
-so a job stopped after any step and started again reaches the same tables as
-one clean run (no row doubled, none lost). ``on_step`` is called with the
-name of each committed step, which lets callers log progress or stop a job
-on purpose.
+Both jobs work on the tables of a :class:`~tradewind.sources.database.Database`.
+Each step computes the next rows of some partitions and replaces them, so a job
+stopped after any step and started again reaches the same tables as one clean
+run (no row doubled, none lost). ``on_step`` is called with the name of each
+finished step, which lets callers log progress or stop a job on purpose.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradewind.operators import maintain, validate
 from tradewind.sources import feeds
-from tradewind.sources.store import TableStore
-from tradewind.sources.tables import empty_table, table_exists
+from tradewind.sources.database import Database
+from tradewind.sources.tables import stored
 
 BUFFER_TABLES = ["buf_dim_stocks", "buf_stock_prices", "buf_sector_indices"]
 WAREHOUSE_TABLES = ["dim_stocks", "fact_stock_prices", "fact_sector_indices"]
@@ -37,161 +37,177 @@ class Landed:
     company_replies: DataFrame
 
 
+@dataclass
+class Checked:
+    """Checked quotes and sector entries, the runs with their gate decision, and the usable company replies."""
+    quotes: DataFrame
+    sectors: DataFrame
+    runs: DataFrame
+    company: DataFrame
+
+
 def _step(hook: StepHook, name: str) -> None:
     if hook is not None:
         hook(name)
 
 
-def declare_tables(spark: SparkSession, store: TableStore, names: list[str]) -> None:
-    """Create the named tables empty when absent (defaults apply on insert)."""
-    for name in names:
-        if not store.has(name):
-            store.replace(name, empty_table(spark, name))
+def check_landed(landed: Landed, days: Iterable[dt.date] | None = None) -> Checked:
+    """Parse and check the replies fetched on ``days`` (all by default) once, and store the checked records."""
+    feeds.allow_duplicate_keys(landed.trade_pages.sparkSession)
 
+    def chosen(pages: DataFrame) -> DataFrame:
+        return pages if days is None else pages.where(F.to_date("fetched_at").isin(list(days)))
+    trade, sector = chosen(landed.trade_pages), chosen(landed.sector_pages)
+    quotes = stored(validate.checked_quotes(trade), "checked-quotes")
+    sectors = stored(validate.checked_sectors(sector), "checked-sectors")
+    runs = stored(validate.gate_checked(quotes, sectors, trade, sector), "runs")
+    return Checked(quotes, sectors, runs, feeds.read_company_info(chosen(landed.company_replies)))
 
-def with_serial_ids(rows: DataFrame, id_col: str, start: int) -> DataFrame:
-    """Number new rows ``start, start+1, ...`` in load order (landing id, position).
 
-    The rows are one fetch run, so their count is bounded by the number of
-    listings (or indices) of the exchange, not by the history.
-    """
-    order = Window.orderBy("landing_id", "position")
-    return rows.withColumn(id_col, (F.lit(start) + F.row_number().over(order) - 1).cast("long"))
+def latest_runs(runs: DataFrame) -> DataFrame:
+    """The last of the runs on each day: ``day`` and ``fetched_at``."""
+    return runs.groupBy(F.to_date("fetched_at").alias("day")).agg(F.max("fetched_at").alias("fetched_at"))
 
 
-def day_runs(landed: Landed, day: dt.date) -> list[tuple[dt.datetime, bool]]:
-    """The day's fetch runs in fetched_at order with their gate decision (a short list)."""
-    on_day = F.to_date("fetched_at") == F.lit(day)
-    runs = validate.gate_runs(landed.trade_pages.where(on_day), landed.sector_pages.where(on_day))
-    rows = runs.orderBy("fetched_at").select("fetched_at", "accepted").collect()
-    return [(r["fetched_at"], bool(r["accepted"])) for r in rows]
+def of_runs(records: DataFrame, runs: DataFrame) -> DataFrame:
+    return records.join(runs.select("fetched_at"), "fetched_at", "left_semi")
 
 
-def refresh_company_info(store: TableStore, landed: Landed, quotes: DataFrame, fetched_at: dt.datetime,
-                         day: dt.date, at: dt.datetime) -> None:
-    """Apply the day's company replies for the run's quoted symbols to the buffer dimension."""
-    symbols = quotes.select("symbol").distinct()
-    info = feeds.read_company_info(landed.company_replies)
-    info = info.where(F.to_date("fetched_at") == F.lit(day)).join(symbols, "symbol", "left_semi")
-    store.replace("buf_dim_stocks", maintain.apply_company_info(store.read("buf_dim_stocks"), info, at))
+def load_runs(db: Database, table: str, records: DataFrame, runs: DataFrame) -> list[dt.date]:
+    """Replace the days of the chosen runs, one a day, by the records of those runs; returns the days."""
+    days = [r["day"] for r in runs.select("day").orderBy("day").collect()]
+    as_rows = maintain.quotes_as_prices if table == "buf_stock_prices" else maintain.sectors_as_facts
+    if days:
+        db.replace_dates(table, as_rows(of_runs(records, runs)), days)
+    return days
 
 
-def ingest_day(spark: SparkSession, store: TableStore, landed: Landed, day: dt.date,
-               force: bool = False, clock: dt.datetime | None = None,
-               on_step: StepHook = None) -> list[tuple[dt.datetime, bool]]:
-    """Validate and load one day's landed runs into the buffer, in fetch order.
+def company_refresh(checked: Checked, quotes: DataFrame, force: bool) -> DataFrame:
+    """The company replies that the runs of ``quotes`` apply: those of Fridays, or of all days when forced.
 
-    A rejected run writes nothing. Each accepted run upserts its symbols
-    (clocked at its fetch time), replaces the day's buffer prices and
-    sectors with its records, and on a Friday (or when forced) refreshes
-    company information of its symbols from the day's replies. Returns the
-    day's runs with their gate decision.
+    Only symbols quoted on the day of the reply count; ``refreshed_at`` is the last run that quotes them.
     """
-    feeds.allow_duplicate_keys(spark)
-    declare_tables(spark, store, BUFFER_TABLES)
-    runs = day_runs(landed, day)
-    if not any(accepted for _, accepted in runs):
-        return runs
-    # The day's checked records are small (one snapshot per listing per run)
-    # and are reused by every step below, so they are cached once.
-    on_day = F.to_date("fetched_at") == F.lit(day)
-    day_quotes = validate.checked_quotes(landed.trade_pages.where(on_day)).where(F.size("errors") == 0).cache()
-    day_sectors = validate.checked_sectors(landed.sector_pages.where(on_day)).where(F.size("errors") == 0).cache()
-    try:
-        _load_runs(spark, store, landed, day, runs, day_quotes, day_sectors, force, clock, on_step)
-    finally:
-        day_quotes.unpersist()
-        day_sectors.unpersist()
-    return runs
-
-
-def _load_runs(spark, store, landed, day, runs, day_quotes, day_sectors, force, clock, on_step) -> None:
-    for fetched_at, accepted in runs:
-        if not accepted:
-            continue
-        at = F.lit(fetched_at).cast("timestamp_ntz")
-        quotes = day_quotes.where(F.col("fetched_at") == at)
-        sectors = day_sectors.where(F.col("fetched_at") == at)
-        stamp = fetched_at if clock is None else clock
-        store.replace("buf_dim_stocks", maintain.upsert_symbols(store.read("buf_dim_stocks"), quotes, fetched_at))
-        _step(on_step, f"{fetched_at}:symbols")
-        day_key = day.isoformat()
-        with_ids = with_serial_ids(quotes, "fact_id", store.id_mark("buf_stock_prices") + 1)
-        store.replace_dates("buf_stock_prices", maintain.quotes_as_prices(with_ids), [day_key])
-        _step(on_step, f"{fetched_at}:prices")
-        sector_rows = with_serial_ids(sectors, "sector_id", store.id_mark("buf_sector_indices") + 1)
-        store.replace_dates("buf_sector_indices", maintain.sectors_as_facts(sector_rows), [day_key])
-        _step(on_step, f"{fetched_at}:sectors")
-        if force or day.weekday() == 4:
-            refresh_company_info(store, landed, quotes, fetched_at, day, stamp)
-            _step(on_step, f"{fetched_at}:company_info")
-
-
-def batch_stats(source: DataFrame, mark, ts: str = "extracted_at"):
-    """One pass over the buffer: batch size, newest stamp, its dates, rows older than the mark."""
-    in_batch = F.lit(True) if mark is None else F.col(ts) >= F.lit(mark)
-    return source.agg(
-        F.count(F.when(in_batch, 1)).alias("n"),
-        F.max(F.when(in_batch, F.col(ts))).alias("top"),
-        F.collect_set(F.when(in_batch, F.date_format(ts, "yyyy-MM-dd"))).alias("dates"),
-        F.count(F.when(~in_batch, 1)).alias("lost"),
-    ).first()
+    due = quotes if force else quotes.where(maintain.is_friday("fetched_at"))
+    symbols = due.groupBy("symbol", F.to_date("fetched_at").alias("day")).agg(F.max("fetched_at").alias("refreshed_at"))
+    return checked.company.withColumn("day", F.to_date("fetched_at")).join(symbols, ["symbol", "day"])
 
 
-@dataclass
-class SyncReport:
-    """Row counts of one sync, per fact table."""
-    batches: dict[str, int] = field(default_factory=dict)
-    lost: dict[str, int] = field(default_factory=dict)
-    marks: dict[str, object] = field(default_factory=dict)
-    batch_max: dict[str, object] = field(default_factory=dict)
+def ingest_days(db: Database, checked: Checked, days: Iterable[dt.date], force: bool = False,
+                on_step: StepHook = None) -> list[dt.date]:
+    """Load the accepted runs of some days into the buffer, with the result of loading them in fetch order.
 
+    A rejected run writes nothing. All accepted runs upsert their symbols
+    (clocked at their fetch time) and, on a Friday or when forced, refresh company
+    information from the day's replies; the last one of a day then replaces the
+    day's prices and sectors. Returns the days that have an accepted run.
+    """
+    db.declare(BUFFER_TABLES)
+    accepted = checked.runs.where("accepted").where(F.to_date("fetched_at").isin(list(days)))
+    runs = stored(latest_runs(accepted), "latest-runs")
+    if runs.isEmpty():
+        return []
+    quotes = of_runs(checked.quotes, accepted)
+    dim = maintain.upsert_runs(db.read("buf_dim_stocks"), quotes)
+    db.overwrite("buf_dim_stocks", maintain.apply_company_info(dim, company_refresh(checked, quotes, force)))
+    _step(on_step, "symbols")
+    loaded = load_runs(db, "buf_stock_prices", quotes, runs)
+    _step(on_step, "prices")
+    load_runs(db, "buf_sector_indices", checked.sectors, runs)
+    _step(on_step, "sectors")
+    return loaded
+
+
+def load_valid_records(db: Database, landed: Landed, on_step: StepHook = None) -> None:
+    """Load the valid records of every day's last readable run and set the others aside with their reasons.
+
+    One invalid record costs only itself: the run's other records load. A day
+    whose last run has no valid quote ends empty, and a day without a readable page keeps
+    its rows. Sector entries follow the same rule with their own replies.
+    """
+    db.declare([*BUFFER_TABLES, "rejected_records"])
+    checked = check_landed(landed)
+    rejected = validate.rejected_of(checked.quotes, checked.sectors, landed.trade_pages, landed.sector_pages)
+    db.overwrite("rejected_records", rejected)
+    _step(on_step, "rejected")
+    for table, records, pages in (("buf_stock_prices", checked.quotes, landed.trade_pages),
+                                  ("buf_sector_indices", checked.sectors, landed.sector_pages)):
+        runs = stored(latest_runs(feeds.parsed_pages(pages).where("doc is not null")), "readable-runs")
+        valid = records.where(F.size("errors") == 0)
+        if table == "buf_stock_prices":
+            db.overwrite("buf_dim_stocks", maintain.upsert_runs(db.read("buf_dim_stocks"), of_runs(valid, runs)))
+            _step(on_step, "symbols")
+        load_runs(db, table, valid, runs)
+        _step(on_step, table)
+
+
+def sync_report(db: Database, fact: str, batch: DataFrame, mark: dt.datetime | None, source: DataFrame,
+                at: dt.datetime, purge: bool) -> DataFrame:
+    """One row: what the sync of ``fact`` copies, what it replaces, and what its purge loses."""
+    stamps = maintain.distinct_timestamps(batch)
+    days = batch.select(F.to_date("extracted_at")).distinct()
+    replaced = db.read(fact, [r[0] for r in days.collect()]).join(stamps, "extracted_at", "left_semi")
+    lost = maintain.lost_rows(source, mark, not purge or batch.isEmpty())
+    sets = {"copied_rows": batch, "overlap_timestamps": stamps, "replaced_rows": replaced, "lost_rows": lost}
+    counted = reduce(DataFrame.union, [rows.select(F.lit(name).alias("counted")) for name, rows in sets.items()])
+    return counted.agg(*[F.count_if(F.col("counted") == name).alias(name) for name in sets]).select(
+        F.lit(at).cast("timestamp_ntz").alias("synced_at"), F.lit(fact).alias("table_name"),
+        F.lit(mark).cast("timestamp_ntz").alias("mark"), *sets)
+
+
+def copy_increment(db: Database, fact: str, buf: str, at: dt.datetime, purge: bool) -> dt.datetime | None:
+    """Copy the buffer rows from the warehouse's latest timestamp on; returns the newest one copied.
+
+    Dates are replaced oldest first, so that a stop between them leaves a mark from
+    which the next sync goes on. The report of a sync is written once, before its rows.
+    """
+    mark = maintain.mark_of(db.latest(fact))
+    source = db.read(buf)
+    batch = maintain.extract_increment(source, mark)
+    done = (F.col("synced_at") == F.lit(at)) & (F.col("table_name") == fact)
+    if db.read("sync_reports").where(done).isEmpty():
+        db.append("sync_reports", sync_report(db, fact, batch, mark, source, at, purge))
+    for day in [d for d in db.dates(buf) if mark is None or d >= mark.date()]:
+        rows = batch.where(F.to_date("extracted_at") == F.lit(day))
+        db.overwrite(fact, maintain.replace_overlap(db.read(fact, [day]), rows))
+    return maintain.mark_of(batch)
+
+
+def purge_through(db: Database, table: str, top: dt.datetime) -> None:
+    """Delete the rows stamped at or before ``top``: whole earlier dates, and the older rows of its own date."""
+    day = top.date()
+    db.replace_dates(table, maintain.purge_buffer(db.read(table, [day]), top), [d for d in db.dates(table) if d <= day])
 
-def sync_tables(spark: SparkSession, store: TableStore, at: dt.datetime, purge: bool = False,
-                on_step: StepHook = None) -> SyncReport:
+
+def sync_tables(db: Database, at: dt.datetime, purge: bool = False, on_step: StepHook = None) -> None:
     """Merge the dimension, then copy prices and sectors by high-water mark.
 
     For each fact table the batch is the buffer rows at or after the
     warehouse's greatest extraction time (all rows when it is empty);
     warehouse rows sharing an exact timestamp with the batch are replaced by
     it. Only the extraction dates of the batch are rewritten. With ``purge``
-    the buffer is purged afterwards, up to each batch's newest row; rows
-    older than the mark are lost to the purge and counted in the report.
+    the buffer is purged afterwards, up to each batch's newest row. The table
+    ``sync_reports`` tells what was copied, replaced and lost to the purge.
     """
-    declare_tables(spark, store, BUFFER_TABLES + WAREHOUSE_TABLES)
-    report = SyncReport()
-    store.replace("dim_stocks", maintain.sync_dimension(store.read("dim_stocks"), store.read("buf_dim_stocks"), at))
+    db.declare([*BUFFER_TABLES, *WAREHOUSE_TABLES, "sync_reports"])
+    db.overwrite("dim_stocks", maintain.sync_dimension(db.read("dim_stocks"), db.read("buf_dim_stocks"), at))
     _step(on_step, "dimension")
+    tops = {}
     for fact, buf in FACT_PAIRS:
-        mark = maintain.mark_of(store.read(fact))
-        batch = maintain.extract_increment(store.read(buf), mark)
-        stats = batch_stats(store.read(buf), mark)
-        report.marks[fact], report.batches[fact], report.batch_max[fact] = mark, stats["n"], stats["top"]
-        report.lost[fact] = stats["lost"] if stats["n"] else 0
-        if stats["n"] == 0:
-            continue
-        dates = sorted(stats["dates"])
-        merged = maintain.replace_overlap(store.read(fact, dates=dates), batch)
-        store.replace_dates(fact, merged, dates)
+        tops[buf] = copy_increment(db, fact, buf, at, purge)
         _step(on_step, f"{fact}:append")
-    if purge:
-        for fact, buf in FACT_PAIRS:
-            top = report.batch_max.get(fact)
-            if top is None:
-                continue
-            store.purge_through(buf, top)
+    for buf, top in tops.items() if purge else []:
+        if top is not None:
+            purge_through(db, buf, top)
             _step(on_step, f"{buf}:purge")
-    return report
-
 
-def open_store(spark: SparkSession, root: str, tables: dict[str, str]) -> TableStore:
-    """A new store under ``root`` starting from the Parquet folders in ``tables``.
 
-    The folders are referenced, not copied; the store never writes to them.
-    Absent folders are left out, so that jobs can declare those tables empty.
-    """
-    store = TableStore(spark, root)
-    for name, path in tables.items():
-        if table_exists(spark, path):
-            store.adopt(name, path)
-    return store
+def replay_days(db: Database, landed: Landed) -> DataFrame:
+    """Ingest every landed day in order, each followed by a purging sync; returns the sync reports by ``load_date``."""
+    db.declare(["sync_reports"])
+    checked = check_landed(landed)
+    days = stored(landed.trade_pages.groupBy(F.to_date("fetched_at").alias("load_date"))
+                  .agg((F.max("fetched_at") + F.expr("interval 1 hour")).alias("synced_at")), "days")
+    for day, clock in days.orderBy("load_date").collect():
+        ingest_days(db, checked, [day])
+        sync_tables(db, clock, purge=True)
+    return db.read("sync_reports").join(days, "synced_at")

@@ -2,14 +2,15 @@
 
 Each function takes a Spark session and the folder holding the landed,
 buffer and warehouse tables. Pure steps return the next state of a table
-computed from the given tables; job queries copy the tables once into a new
-versioned store under the session's checkpoint folder, run the job there,
-and return the resulting table.
+computed from the given tables; job queries load the tables into a new database
+under the session's checkpoint folder, run the job there, and return the
+resulting table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +20,8 @@ from tradewind.operators import maintain, validate
 from tradewind.plans import jobs
 from tradewind.session import new_work_dir
 from tradewind.sources import feeds
-from tradewind.sources.store import TableStore
-from tradewind.sources.tables import scan_table, table_path
+from tradewind.sources.database import Database
+from tradewind.sources.tables import scan_table, table_exists, table_path
 
 CLOCK = dt.datetime(2026, 5, 8, 18, 0, 0)
 UPSERT_RUN_DAY = dt.date(2026, 5, 4)
@@ -164,116 +165,114 @@ def sync_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-# -- jobs on a store --------------------------------------------------------
+# -- jobs on a database -----------------------------------------------------
 
-def open_store(spark: SparkSession, tables_dir: str, names: list[str], label: str) -> TableStore:
-    return jobs.open_store(spark, new_work_dir(spark, label), {n: table_path(tables_dir, n) for n in names})
-
-
-def _buffer_day(store: TableStore, name: str, day: dt.date, columns: list[str]) -> DataFrame:
-    return store.read(name, dates=[day.isoformat()]).select(*columns)
+def open_database(spark: SparkSession, tables_dir: str, names: list[str]) -> Database:
+    """A new database that holds the given tables; absent ones are left out, so that jobs declare them empty."""
+    name = f"tradewind_{uuid.uuid4().hex[:12]}"
+    db = Database(spark, name, new_work_dir(spark, "database"))
+    for table in names:
+        if table_exists(spark, table_path(tables_dir, table)):
+            db.create(table, _t(spark, tables_dir, table))
+    return db
 
 
 def replace_day(spark: SparkSession, tables_dir: str, day: dt.date = REPLACE_DAY) -> DataFrame:
     """The buffer prices after replacing ``day`` with its latest accepted run (sectors too)."""
-    store = open_store(spark, tables_dir, ["buf_stock_prices", "buf_sector_indices"], "replace-day")
-    run = _latest_accepted_run(spark, tables_dir, day)
-    land = landed(spark, tables_dir)
-    if run is None:
-        quotes = _valid_quotes_of(spark, tables_dir, None)
-        sectors = validate.checked_sectors(land.sector_pages).where(F.lit(False))
-    else:
-        quotes = _valid_quotes_of(spark, tables_dir, run)
-        sectors = validate.checked_sectors(land.sector_pages.where(F.col("fetched_at") == F.lit(run)))
-        sectors = sectors.where(F.size("errors") == 0)
-    key = [day.isoformat()]
-    store.replace_dates("buf_stock_prices", maintain.quotes_as_prices(
-        jobs.with_serial_ids(quotes, "fact_id", store.id_mark("buf_stock_prices") + 1)), key)
-    store.replace_dates("buf_sector_indices", maintain.sectors_as_facts(
-        jobs.with_serial_ids(sectors, "sector_id", store.id_mark("buf_sector_indices") + 1)), key)
-    return store.read("buf_stock_prices").select(*PRICE_COLUMNS)
-
+    db = open_database(spark, tables_dir, ["buf_stock_prices", "buf_sector_indices"])
+    checked = jobs.check_landed(landed(spark, tables_dir), [day])
+    run = jobs.latest_runs(checked.runs.where("accepted"))
+    db.replace_dates("buf_stock_prices", maintain.quotes_as_prices(jobs.of_runs(checked.quotes, run)), [day])
+    db.replace_dates("buf_sector_indices", maintain.sectors_as_facts(jobs.of_runs(checked.sectors, run)), [day])
+    return db.read("buf_stock_prices").select(*PRICE_COLUMNS)
 
-_ALL = ["buf_dim_stocks", "buf_stock_prices", "buf_sector_indices", "dim_stocks", "fact_stock_prices",
-        "fact_sector_indices"]
 
-
-def _ingested(spark: SparkSession, tables_dir: str, day: dt.date, force: bool) -> TableStore:
-    store = open_store(spark, tables_dir, jobs.BUFFER_TABLES, "ingest")
-    jobs.ingest_day(spark, store, landed(spark, tables_dir), day, force=force)
-    return store
+def _ingested(spark: SparkSession, tables_dir: str, day: dt.date, force: bool) -> Database:
+    db = open_database(spark, tables_dir, jobs.BUFFER_TABLES)
+    jobs.ingest_days(db, jobs.check_landed(landed(spark, tables_dir), [day]), [day], force)
+    return db
 
 
 def ingest_day(spark: SparkSession, tables_dir: str, day: dt.date = INGEST_DAY, force: bool = False) -> DataFrame:
     """Buffer price rows of ``day`` after ingesting that day's landed runs."""
-    return _buffer_day(_ingested(spark, tables_dir, day, force), "buf_stock_prices", day, PRICE_COLUMNS)
+    return _ingested(spark, tables_dir, day, force).read("buf_stock_prices", [day]).select(*PRICE_COLUMNS)
 
 
 def ingest_day_sectors(spark: SparkSession, tables_dir: str, day: dt.date = INGEST_DAY,
                        force: bool = False) -> DataFrame:
     """Buffer sector rows of ``day`` after ingesting that day's landed runs."""
-    return _buffer_day(_ingested(spark, tables_dir, day, force), "buf_sector_indices", day, SECTOR_COLUMNS)
+    return _ingested(spark, tables_dir, day, force).read("buf_sector_indices", [day]).select(*SECTOR_COLUMNS)
 
 
 class StopJob(Exception):
     """Raised from a step hook to stop a job on purpose."""
 
 
-def _stop_at(step_suffix: str):
+def _stop_at(step: str):
     def hook(name: str) -> None:
-        if name.endswith(step_suffix):
+        if name == step:
             raise StopJob(name)
     return hook
 
 
 def rerun_ingest_day(spark: SparkSession, tables_dir: str, day: dt.date = INGEST_DAY,
                      force: bool = False) -> DataFrame:
-    """Ingest ``day``, stop a second ingest after its first price write, then run it again."""
-    store = open_store(spark, tables_dir, jobs.BUFFER_TABLES, "rerun-ingest")
-    land = landed(spark, tables_dir)
-    jobs.ingest_day(spark, store, land, day, force=force)
+    """Ingest ``day``, stop a second ingest after its price write, then run it again."""
+    db = _ingested(spark, tables_dir, day, force)
+    checked = jobs.check_landed(landed(spark, tables_dir), [day])
     try:
-        jobs.ingest_day(spark, store, land, day, force=force, on_step=_stop_at(":prices"))
+        jobs.ingest_days(db, checked, [day], force, on_step=_stop_at("prices"))
     except StopJob:
         pass
-    jobs.ingest_day(spark, store, land, day, force=force)
-    return _buffer_day(store, "buf_stock_prices", day, PRICE_COLUMNS)
+    jobs.ingest_days(db, checked, [day], force)
+    return db.read("buf_stock_prices", [day]).select(*PRICE_COLUMNS)
+
+
+def load_with_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The buffer prices after loading the valid records of every landed day, the others being set aside."""
+    db = open_database(spark, tables_dir, jobs.BUFFER_TABLES)
+    jobs.load_valid_records(db, landed(spark, tables_dir))
+    return db.read("buf_stock_prices").select(*PRICE_COLUMNS)
+
+
+_ALL = jobs.BUFFER_TABLES + jobs.WAREHOUSE_TABLES
 
 
 def sync_tables(spark: SparkSession, tables_dir: str, at: dt.datetime = CLOCK, purge: bool = False) -> DataFrame:
     """The warehouse prices after one sync."""
-    store = open_store(spark, tables_dir, _ALL, "sync")
-    jobs.sync_tables(spark, store, at, purge=purge)
-    return store.read("fact_stock_prices")
+    db = open_database(spark, tables_dir, _ALL)
+    jobs.sync_tables(db, at, purge=purge)
+    return db.read("fact_stock_prices")
 
 
 def purge_buffer(spark: SparkSession, tables_dir: str, at: dt.datetime = CLOCK) -> DataFrame:
     """The buffer prices after a sync with purge (the purge follows the warehouse write)."""
-    store = open_store(spark, tables_dir, _ALL, "purge")
-    jobs.sync_tables(spark, store, at, purge=True)
-    return store.read("buf_stock_prices")
+    db = open_database(spark, tables_dir, _ALL)
+    jobs.sync_tables(db, at, purge=True)
+    return db.read("buf_stock_prices")
 
 
 def resume_sync_tables(spark: SparkSession, tables_dir: str, at: dt.datetime = CLOCK,
                        purge: bool = False) -> DataFrame:
     """A sync stopped after the dimension, restarted and stopped after the price append, then finished."""
-    store = open_store(spark, tables_dir, _ALL, "resume-sync")
+    db = open_database(spark, tables_dir, _ALL)
     for stop in ("dimension", "fact_stock_prices:append"):
         try:
-            jobs.sync_tables(spark, store, at, purge=purge, on_step=_stop_at(stop))
+            jobs.sync_tables(db, at, purge=purge, on_step=_stop_at(stop))
         except StopJob:
             pass
-    jobs.sync_tables(spark, store, at, purge=purge)
-    return store.read("fact_stock_prices")
+    jobs.sync_tables(db, at, purge=purge)
+    return db.read("fact_stock_prices")
 
 
 def replay_daily_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest every landed day in order, each followed by a purging sync; the final prices."""
-    store = open_store(spark, tables_dir, _ALL, "replay")
-    land = landed(spark, tables_dir)
-    days = (land.trade_pages.groupBy(F.to_date("fetched_at").alias("day"))
-            .agg(F.max("fetched_at").alias("last")).orderBy("day").collect())
-    for r in days:
-        jobs.ingest_day(spark, store, land, r["day"])
-        jobs.sync_tables(spark, store, r["last"] + dt.timedelta(hours=1), purge=True)
-    return store.read("fact_stock_prices").select(*PRICE_COLUMNS)
+    db = open_database(spark, tables_dir, _ALL)
+    jobs.replay_days(db, landed(spark, tables_dir))
+    return db.read("fact_stock_prices").select(*PRICE_COLUMNS)
+
+
+def replay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each daily sync of the replay copied, replaced and lost, for both fact tables."""
+    reports = jobs.replay_days(open_database(spark, tables_dir, _ALL), landed(spark, tables_dir))
+    return reports.select("load_date", "table_name", "mark", "copied_rows", "overlap_timestamps", "replaced_rows", "lost_rows")

@@ -66,8 +66,28 @@ LISTING_CATALOG = T.StructType([
     T.StructField("sector", T.StringType()),
 ])
 
-# Fetch runs already loaded by the streaming ingest.
-INGEST_PROGRESS = T.StructType([T.StructField("fetched_at", T.TimestampNTZType())])
+# Days that the streaming ingest has loaded.
+STREAMED_DAYS = T.StructType([T.StructField("day", T.DateType())])
+
+# Landed records that were set aside, with the fields that failed.
+REJECTED_RECORDS = T.StructType([
+    T.StructField("feed", T.StringType()),
+    T.StructField("landing_id", T.LongType()),
+    T.StructField("fetched_at", T.TimestampNTZType()),
+    T.StructField("position", T.IntegerType()),
+    T.StructField("errors", T.ArrayType(T.StringType())),
+])
+
+# What each sync did to each fact table.
+SYNC_REPORTS = T.StructType([
+    T.StructField("synced_at", T.TimestampNTZType()),
+    T.StructField("table_name", T.StringType()),
+    T.StructField("mark", T.TimestampNTZType()),
+    T.StructField("copied_rows", T.LongType()),
+    T.StructField("overlap_timestamps", T.LongType()),
+    T.StructField("replaced_rows", T.LongType()),
+    T.StructField("lost_rows", T.LongType()),
+])
 
 # Every table the jobs read, by name.
 TABLES = {
@@ -81,7 +101,11 @@ TABLES = {
     "feed_sectors": FEED_PAGES,
     "feed_company_info": FEED_COMPANY_INFO,
     "listing_catalog": LISTING_CATALOG,
-    "ingest_progress": INGEST_PROGRESS,
+    "earlier_stock_prices": STOCK_PRICES,
+    "earlier_sector_indices": SECTOR_INDICES,
+    "streamed_days": STREAMED_DAYS,
+    "rejected_records": REJECTED_RECORDS,
+    "sync_reports": SYNC_REPORTS,
 }
 
 # Column length limits of the warehouse DDL (characters).

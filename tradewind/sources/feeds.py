@@ -78,7 +78,8 @@ def read_company_info(replies: DataFrame) -> DataFrame:
     two blocks must be an object or absent: a JSON-null block, a block of
     another type, or a used value that is neither a number nor numeric text
     drops the reply (the refresh then leaves that listing alone). An absent
-    block or key gives NULL.
+    block or key gives NULL. A fractional quantity is rounded, halves away from
+    zero; one too large for a bigint drops the reply.
     """
     parsed = (landed_once(replies).where(F.col("status") == 200)
               .withColumn("doc", whole_json(F.col("payload")))
@@ -90,7 +91,7 @@ def read_company_info(replies: DataFrame) -> DataFrame:
 
     isin_v = F.try_variant_get(info, "$.isin", "variant")
     cap = V.number(F.try_variant_get(info, "$.marketCap", "variant"), required=False)
-    qty = V.whole(F.try_variant_get(info, "$.quantityIssued", "variant"), required=False)
+    qty = V.rounded(F.try_variant_get(info, "$.quantityIssued", "variant"))
     beta_v = V.number(F.try_variant_get(beta, "$.triASIBetaValue", "variant"), required=False)
     isin = F.when(~V.is_json_null(isin_v), F.try_variant_get(isin_v, "$", "string"))
     usable = block_ok(info) & block_ok(beta) & ~cap.bad & ~qty.bad & ~beta_v.bad
@@ -107,9 +108,3 @@ def unreadable_pages(pages: DataFrame) -> DataFrame:
     """Landed pages whose payload is not valid JSON."""
     return parsed_pages(pages).where(F.col("doc").isNull()).select("landing_id", "fetched_at")
 
-
-def read_landed(spark: SparkSession, path: str, with_company_fields: bool = False) -> DataFrame:
-    """Read a landed table from Parquet with its declared schema."""
-    from tradewind import schemas
-    schema = schemas.FEED_COMPANY_INFO if with_company_fields else schemas.FEED_PAGES
-    return spark.read.schema(schema).parquet(path)

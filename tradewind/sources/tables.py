@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tradewind import schemas
+from tradewind.session import new_work_dir
 
 
 def table_path(folder: str, name: str) -> str:
@@ -23,36 +23,11 @@ def scan_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(folder, name))
 
 
-def read_tables(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:
-    return {name: scan_table(spark, folder, name) for name in names}
-
-
-def conform(df: DataFrame, name: str) -> DataFrame:
-    """Select and cast ``df`` to the declared columns of table ``name``."""
-    schema = schemas.TABLES[name]
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
-def empty_table(spark: SparkSession, name: str) -> DataFrame:
-    return spark.createDataFrame([], schemas.TABLES[name])
-
-
-def append_facts(df: DataFrame, path: str, partition_col: str | None = None) -> None:
-    """Bulk append of a batch; an empty batch writes nothing."""
-    if df.isEmpty():
-        return
-    writer = df.write.mode("append")
-    if partition_col:
-        writer = writer.partitionBy(partition_col)
-    writer.parquet(path)
-
-
-def write_table(df: DataFrame, path: str, partition_col: str | None = None) -> None:
-    """Write ``df`` as a new Parquet folder (fails if the folder exists)."""
-    writer = df.write.mode("errorifexists")
-    if partition_col:
-        writer = writer.partitionBy(partition_col)
-    writer.parquet(path)
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a new folder of the shared work area and read it back, so that it is computed once."""
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:

@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from tradewind import schemas
 from tradewind.plans import jobs, loads
 from tradewind.session import new_work_dir
-from tradewind.sources import feeds
-from tradewind.sources.store import TableStore
+from tradewind.sources.database import Database
 from tradewind.sources.tables import scan_table
 
-PROGRESS = "ingest_progress"
+#: Buffer tables, and where their rows from before the stream are kept.
+EARLIER = {"buf_stock_prices": "earlier_stock_prices", "buf_sector_indices": "earlier_sector_indices"}
 
 
 def landed_stream(spark: SparkSession, trade_path: str, sector_path: str) -> DataFrame:
@@ -31,35 +31,37 @@ def landed_stream(spark: SparkSession, trade_path: str, sector_path: str) -> Dat
     return trade.unionByName(sector)
 
 
-def apply_pages(spark: SparkSession, store: TableStore, pages: DataFrame, trade_path: str, sector_path: str,
-                company: DataFrame) -> int:
-    """Load every day that ``pages`` touches from the whole landing folders; returns the number of accepted runs."""
-    feeds.allow_duplicate_keys(spark)
-    jobs.declare_tables(spark, store, jobs.BUFFER_TABLES + [PROGRESS])
+def apply_pages(db: Database, pages: DataFrame, trade_path: str, sector_path: str, company: DataFrame) -> None:
+    """Load every day that ``pages`` touches from the whole landing folders.
+
+    The rows that a day had before the stream first loads it are kept. They come back if a
+    later page makes the day's only run invalid.
+    """
+    spark = db.spark
+    db.declare([*jobs.BUFFER_TABLES, *EARLIER.values(), "streamed_days"])
     landed = jobs.Landed(spark.read.schema(schemas.FEED_PAGES).parquet(trade_path),
                          spark.read.schema(schemas.FEED_PAGES).parquet(sector_path), company)
-    days = [r[0] for r in pages.select(F.to_date("fetched_at")).distinct().orderBy(1).collect()]
-    applied = 0
-    for day in days:
-        accepted = [(at,) for at, good in jobs.ingest_day(spark, store, landed, day) if good]
-        on_day = F.to_date("fetched_at") == F.lit(day)
-        before = store.read(PROGRESS)
-        if not accepted and not before.where(on_day).isEmpty():
-            for table in ("buf_stock_prices", "buf_sector_indices"):
-                store.replace_dates(table, store.read(table).where(F.lit(False)), [day.isoformat()])
-        marks = spark.createDataFrame(accepted, schemas.INGEST_PROGRESS)
-        store.replace(PROGRESS, before.where(~on_day).unionByName(marks))
-        applied += len(accepted)
-    return applied
-
-
-def run_stream(spark: SparkSession, store: TableStore, trade_path: str, sector_path: str, company: DataFrame,
-               checkpoint: str) -> None:
+    days = {r[0] for r in pages.select(F.to_date("fetched_at")).distinct().collect()}
+    checked = jobs.check_landed(landed, days)
+    accepted = {r["day"] for r in jobs.latest_runs(checked.runs.where("accepted")).collect()}
+    loaded_before = {r["day"] for r in db.read("streamed_days").collect()}
+    new = sorted(accepted - loaded_before)
+    if new:
+        for table, earlier in EARLIER.items():
+            db.replace_dates(earlier, db.read(table, new), new)
+        db.append("streamed_days", spark.createDataFrame([(day,) for day in new], schemas.STREAMED_DAYS))
+    jobs.ingest_days(db, checked, days)
+    revoked = (days & loaded_before) - accepted
+    for table, earlier in EARLIER.items() if revoked else []:
+        db.replace_dates(table, db.read(earlier, revoked), revoked)
+
+
+def run_stream(db: Database, trade_path: str, sector_path: str, company: DataFrame, checkpoint: str) -> None:
     """Consume everything landed so far (``availableNow``) and stop."""
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_pages(spark, store, batch, trade_path, sector_path, company)
+        apply_pages(db, batch, trade_path, sector_path, company)
 
-    query = (landed_stream(spark, trade_path, sector_path).writeStream
+    query = (landed_stream(db.spark, trade_path, sector_path).writeStream
              .foreachBatch(each_batch)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
@@ -80,8 +82,8 @@ def land_pages(spark: SparkSession, tables_dir: str, root: str) -> tuple[str, st
 def stream_ingest_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the landed feeds into a buffer started from the given tables; all buffer prices."""
     root = new_work_dir(spark, "stream")
-    store = loads.open_store(spark, tables_dir, jobs.BUFFER_TABLES, "stream-store")
+    db = loads.open_database(spark, tables_dir, jobs.BUFFER_TABLES)
     company = scan_table(spark, tables_dir, "feed_company_info")
     trade_folder, sector_folder = land_pages(spark, tables_dir, root)
-    run_stream(spark, store, trade_folder, sector_folder, company, f"{root}/checkpoint")
-    return store.read("buf_stock_prices").select(*loads.PRICE_COLUMNS)
+    run_stream(db, trade_folder, sector_folder, company, f"{root}/checkpoint")
+    return db.read("buf_stock_prices").select(*loads.PRICE_COLUMNS)
