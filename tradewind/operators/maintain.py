@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradewind import schemas
+from tradewind.functions import variant as V
 from tradewind.operators import validate
 
 DIM_COLUMNS = schemas.DIM_STOCKS.fieldNames()
@@ -168,6 +169,38 @@ def sync_dimension(target: DataFrame, source: DataFrame, at: dt.datetime) -> Dat
     return joined.select(*cols)
 
 
+def _plain(name) -> F.Column:
+    """A name without surrounding white space, in lower case."""
+    return F.lower(V.strip_text(F.col(name)))
+
+
+def fitting_index(rows: DataFrame, sector: str, indices: DataFrame, result: str) -> DataFrame:
+    """Add ``result``, the index name that ``sector`` fits once white space around it and case are ignored.
+
+    Of several names the exactly equal one is taken, else the first in code-point order;
+    a sector that fits none gives NULL.
+    """
+    names = indices.select("index_name").distinct().groupBy(_plain("index_name").alias("_plain")).agg(
+        F.min("index_name").alias("_first"), F.collect_set("index_name").alias("_names"))
+    fits = F.when(F.array_contains("_names", F.col(sector)), F.col(sector)).otherwise(F.col("_first"))
+    return (rows.withColumn("_key", _plain(sector)).join(names, F.col("_key") == F.col("_plain"), "left")
+            .withColumn(result, fits).drop("_key", "_plain", "_first", "_names"))
+
+
+def assign_sectors(dim: DataFrame, catalog: DataFrame, indices: DataFrame) -> DataFrame:
+    """The dimension with sectors spelled like the sector index that they fit.
+
+    A listing without a known sector takes the one of the catalog row with its exact
+    symbol, if that fits an index. Every other sector stays as it is.
+    """
+    offered = (fitting_index(catalog.select("symbol", "sector"), "sector", indices, "_offered")
+               .groupBy(F.col("symbol").alias("_c_symbol")).agg(F.min("_offered").alias("_offered")))
+    rows = fitting_index(dim, "sector", indices, "_own").join(offered, F.col("symbol") == F.col("_c_symbol"), "left")
+    unknown = F.coalesce(_plain("sector"), F.lit("")).isin("", schemas.DEFAULT_SECTOR.lower())
+    sector = F.coalesce("_own", F.when(unknown, F.col("_offered")), "sector")
+    return rows.select(*[sector.alias(c) if c == "sector" else F.col(c) for c in DIM_COLUMNS])
+
+
 def high_water_mark(df: DataFrame, ts: str = "extracted_at") -> DataFrame:
     """One row: the greatest timestamp, NULL on an empty table."""
     return df.agg(F.max(ts).alias("mark"))

@@ -33,9 +33,12 @@ METRIC_COLUMNS = [
     "turnover_to_mcap_ratio",
 ]
 
-# Kept beside the metric columns in the stored table: series tie-breakers and
-# the exact outcomes of the two signal tests.
-HIDDEN_COLUMNS = ["extracted_at", "sector_extracted_at", "close_vs_sma_20", "volume_surges"]
+# Kept beside the metric columns in the stored table: series tie-breakers, the
+# row's place in its series and the exact outcomes of the two signal tests.
+HIDDEN_COLUMNS = ["extracted_at", "sector_extracted_at", "series_position", "close_vs_sma_20", "volume_surges"]
+
+# The columns that the base rows have before any metric is computed.
+BASE_COLUMNS = METRIC_COLUMNS[:METRIC_COLUMNS.index("prev_close_val")] + ["extracted_at", "sector_extracted_at"]
 
 
 def series_order() -> list[Column]:
@@ -133,10 +136,18 @@ def compute_metrics(base: DataFrame, chunk_rows: int = series.DEFAULT_CHUNK_ROWS
         ind.ratio("trade_turnover", "market_cap_total").alias("turnover_to_mcap_ratio"),
         close_vs.alias("close_vs_sma_20"),
         surges.alias("volume_surges"),
+        F.col(series.POS).alias("series_position"),
     )
     return out.select(*METRIC_COLUMNS, *HIDDEN_COLUMNS)
 
 
+def series_tails(stored: DataFrame) -> DataFrame:
+    """The last base rows of each series, as many as the windows of a following row reach back."""
+    ends = stored.groupBy(F.col("stock_symbol").alias("_symbol")).agg(F.max("series_position").alias("_end"))
+    near = F.col("series_position") > F.col("_end") - (LONGEST_WINDOW - 1)
+    return stored.join(ends, F.col("stock_symbol").eqNullSafe(F.col("_symbol"))).where(near).select(*BASE_COLUMNS)
+
+
 def stock_metrics(prices: DataFrame, sectors: DataFrame, dim: DataFrame, *, dedupe: bool = False,
                   chunk_rows: int = series.DEFAULT_CHUNK_ROWS) -> DataFrame:
     """The metrics table (with hidden columns) from the three warehouse tables."""

@@ -16,9 +16,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewind.operators import ml, signals
+from tradewind.operators import backtest, ml, signals
 from tradewind.plans import loads, transform
 from tradewind.session import new_work_dir
+from tradewind.sources.tables import stored
 
 CUTOFF = ml.DEFAULT_CUTOFF
 PREDICT_AFTER = dt.date(2026, 4, 7)
@@ -42,6 +43,10 @@ class FeatureSets:
     def test(self) -> str:
         return f"{self.root}/test"
 
+    @property
+    def row_counts(self) -> str:
+        return f"{self.root}/row_counts"
+
     @property
     def preprocessor(self) -> str:
         return f"{self.root}/preprocessor"
@@ -107,13 +112,53 @@ def split_with_embargo(spark: SparkSession, tables_dir: str, cutoff: dt.date = C
     return ml.split_by_date(scaled, cutoff, embargo=True).select(*_KEYS, "target", "split")
 
 
+def backtest_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per signal and date: listings held, their mean return to the next row, and the growth so far."""
+    labelled, _ = labelled_signals(spark, tables_dir)
+    return backtest.backtest_signals(labelled)
+
+
+def walk_forward(rows: DataFrame, seed: int = ml.DEFAULT_SEED) -> DataFrame:
+    """Train on everything before each calendar quarter and measure the error on that quarter.
+
+    ``rows`` are labelled rows with all features. A train row's target also comes from before the
+    quarter, and features are scaled by the train rows alone. Quarters without train or
+    test rows are left out. The rows are stored once, and each quarter reads them anew; only
+    the list of quarters and one row of figures for each reach the driver.
+    """
+    spark = rows.sparkSession
+    rows = stored(rows, "walk-forward")
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    quarters = rows.select(F.date_trunc("quarter", "trade_date").cast("date").alias("cutoff")).distinct().orderBy("cutoff")
+    results = []
+    for (cutoff,) in quarters.collect():
+        in_quarter = F.date_trunc("quarter", "trade_date").cast("date") == F.lit(cutoff)
+        split = ml.split_by_date(rows, cutoff, embargo=True).where(
+            (F.col("split") == ml.TRAIN) | (in_quarter & F.col("target").isNotNull()))
+        figures = ml.baseline_rmse(split).first()
+        if not figures["train_rows"] or not figures["scored_rows"]:
+            continue
+        train = split.where(F.col("split") == ml.TRAIN)
+        scaling = ml.preprocessor().fit(train)
+        model = ml.train_gbt(scaling.transform(train), partitions, seed)
+        rmse = ml.evaluate_rmse(model.transform(scaling.transform(split.where(F.col("split") == ml.TEST))))
+        results.append((cutoff, figures["train_rows"], figures["scored_rows"], rmse, figures["rmse"]))
+    return spark.createDataFrame(results, "cutoff date, train_rows bigint, test_rows bigint, rmse double, mean_rmse double")
+
+
+def walk_forward_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per calendar quarter: the forecast's error when trained on the past alone, and that of the mean return."""
+    labelled, _ = labelled_signals(spark, tables_dir)
+    return walk_forward(ml.assemble_features(labelled).drop("raw_features"))
+
+
 # -- the three jobs ---------------------------------------------------------
 
 def write_feature_sets(spark: SparkSession, tables_dir: str, cutoff: dt.date = CUTOFF,
                        fit_on_train: bool = False, embargo: bool = False) -> tuple[FeatureSets, dict[str, int]]:
     """Label, assemble, scale (fit saved) and split; write the full, train and test sets.
 
-    Returns the locations and the train and test row counts.
+    The train and test row counts are written beside them and returned with the locations.
     """
     labelled, _ = labelled_signals(spark, tables_dir)
     sets = FeatureSets(new_work_dir(spark, "features"))
@@ -124,7 +169,9 @@ def write_feature_sets(spark: SparkSession, tables_dir: str, cutoff: dt.date = C
     split = ml.split_by_date(spark.read.parquet(sets.full), cutoff, embargo=embargo)
     split.where(F.col("split") == ml.TRAIN).write.mode("overwrite").parquet(sets.train)
     split.where(F.col("split") == ml.TEST).write.mode("overwrite").parquet(sets.test)
-    counts = {"train": spark.read.parquet(sets.train).count(), "test": spark.read.parquet(sets.test).count()}
+    counts = {name: spark.read.parquet(path).count() for name, path in ((ml.TRAIN, sets.train), (ml.TEST, sets.test))}
+    (spark.createDataFrame(list(counts.items()), "set_name string, row_count bigint").coalesce(1)
+     .write.mode("overwrite").parquet(sets.row_counts))
     return sets, counts
 
 
@@ -191,7 +238,5 @@ def preview_predictions(spark: SparkSession, tables_dir: str, n: int = 10) -> Da
 
 def row_counts(spark: SparkSession, tables_dir: str, cutoff: dt.date = CUTOFF) -> DataFrame:
     """Sizes of the sync batches, the lost buffer rows and the train and test sets."""
-    _, counts = write_feature_sets(spark, tables_dir, cutoff)
-    split = spark.createDataFrame([("train", counts["train"]), ("test", counts["test"])],
-                                  "set_name string, row_count bigint")
-    return loads.sync_counts(spark, tables_dir).unionByName(split)
+    sets, _ = write_feature_sets(spark, tables_dir, cutoff)
+    return loads.sync_counts(spark, tables_dir).unionByName(spark.read.parquet(sets.row_counts))

@@ -10,7 +10,6 @@ resulting table.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +17,9 @@ from pyspark.sql import functions as F
 from tradewind import schemas
 from tradewind.operators import maintain, validate
 from tradewind.plans import jobs
-from tradewind.session import new_work_dir
 from tradewind.sources import feeds
-from tradewind.sources.database import Database
-from tradewind.sources.tables import scan_table, table_exists, table_path
+from tradewind.sources.database import Database, open_database
+from tradewind.sources.tables import scan_table
 
 CLOCK = dt.datetime(2026, 5, 8, 18, 0, 0)
 UPSERT_RUN_DAY = dt.date(2026, 5, 4)
@@ -105,6 +103,11 @@ def sync_dimension(spark: SparkSession, tables_dir: str, at: dt.datetime = CLOCK
     return maintain.sync_dimension(_t(spark, tables_dir, "dim_stocks"), _t(spark, tables_dir, "buf_dim_stocks"), at)
 
 
+def assign_sectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The warehouse dimension with sectors that match a sector index exactly, where one fits."""
+    return maintain.assign_sectors(*[_t(spark, tables_dir, t) for t in ("dim_stocks", "listing_catalog", "fact_sector_indices")])
+
+
 # -- sync steps -------------------------------------------------------------
 
 def _batch(spark: SparkSession, tables_dir: str, fact: str, buf: str) -> tuple[DataFrame, object]:
@@ -167,16 +170,6 @@ def sync_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- jobs on a database -----------------------------------------------------
 
-def open_database(spark: SparkSession, tables_dir: str, names: list[str]) -> Database:
-    """A new database that holds the given tables; absent ones are left out, so that jobs declare them empty."""
-    name = f"tradewind_{uuid.uuid4().hex[:12]}"
-    db = Database(spark, name, new_work_dir(spark, "database"))
-    for table in names:
-        if table_exists(spark, table_path(tables_dir, table)):
-            db.create(table, _t(spark, tables_dir, table))
-    return db
-
-
 def replace_day(spark: SparkSession, tables_dir: str, day: dt.date = REPLACE_DAY) -> DataFrame:
     """The buffer prices after replacing ``day`` with its latest accepted run (sectors too)."""
     db = open_database(spark, tables_dir, ["buf_stock_prices", "buf_sector_indices"])

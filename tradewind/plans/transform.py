@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.functions import indicators as ind
 from tradewind.operators import joins, metrics, signals, staging
 from tradewind.session import new_work_dir
-from tradewind.sources.tables import scan_table
+from tradewind.sources.database import Database, open_database
+from tradewind.sources.tables import scan_table, stored, table_exists
 
 DEFAULT_AFTER = dt.date(2026, 4, 7)
 
@@ -187,6 +188,7 @@ class SignalTables:
         self.root = root.rstrip("/")
         self.metrics = f"{self.root}/int_stock_metrics"
         self.signals = f"{self.root}/fct_investment_signals"
+        self.tails = f"{self.root}/series_tails"
 
 
 def write_signal_tables(spark: SparkSession, prices: DataFrame, sectors: DataFrame, dim: DataFrame,
@@ -205,12 +207,30 @@ def write_signal_tables(spark: SparkSession, prices: DataFrame, sectors: DataFra
         staged_p, staged_s = staging.dedupe_daily_snapshots(staged_p, staged_s)
     base = joins.join_sector_day(joins.join_stock_dimension(staged_p, dim), staged_s)
     metrics.compute_metrics(base).write.mode("overwrite").parquet(out.metrics)
-    stored = spark.read.parquet(out.metrics)
+    computed = spark.read.parquet(out.metrics)
     # Range-partitioned by date first, so each task writes few date folders
     # (and a busy date is still split across tasks by symbol).
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (signals.investment_signals(stored).repartitionByRange(parts, "trade_date", "stock_symbol")
+    (signals.investment_signals(computed).repartitionByRange(parts, "trade_date", "stock_symbol")
      .write.mode("overwrite").partitionBy("trade_date").parquet(out.signals))
+    write_tails(computed, out)
+
+
+def write_tails(computed: DataFrame, out: SignalTables) -> None:
+    """Keep the last rows of each series under the last date that they cover, for the next update."""
+    last = computed.agg(F.max("trade_date")).first()[0]
+    if last is not None:
+        (metrics.series_tails(computed).withColumn("as_of", F.lit(last)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("as_of").parquet(out.tails))
+
+
+def read_tails(spark: SparkSession, out: SignalTables, after: dt.date) -> DataFrame | None:
+    """The rows kept by the latest build or update that ended on or before ``after``; None when there was none."""
+    if not table_exists(spark, out.tails):
+        return None
+    kept = spark.read.parquet(out.tails).where(F.col("as_of") <= F.lit(after))
+    last = kept.agg(F.max("as_of")).first()[0]
+    return None if last is None else kept.where(F.col("as_of") == F.lit(last)).select(*metrics.BASE_COLUMNS)
 
 
 def read_signals(spark: SparkSession, out: SignalTables) -> DataFrame:
@@ -253,47 +273,107 @@ def signals_since(spark: SparkSession, tables_dir: str, after: dt.date = DEFAULT
     return signals.signals_since(build_signals(spark, tables_dir), after)
 
 
-# -- incremental rebuild ----------------------------------------------------
+# -- incremental update -----------------------------------------------------
 
-def history_before(staged: DataFrame, after: dt.date, rows: int = metrics.LONGEST_WINDOW - 1,
-                   salts: int = 64) -> DataFrame:
-    """Each symbol's last ``rows`` staged price rows on or before ``after``.
+def rows_after(facts: DataFrame, after: dt.date) -> DataFrame:
+    """Fact rows extracted after the day ``after``, by a bound that Parquet scans can use."""
+    return facts.where(F.col("extracted_at") >= F.lit(dt.datetime.combine(after + dt.timedelta(days=1), dt.time())))
 
-    A two-phase top-n: first per (symbol, salt) and then per symbol over the
-    survivors, so a symbol with a very long history is ranked by many tasks.
-    Only the ordering columns are needed to rank; NULL symbols form one series.
-    """
-    old = staged.where(F.col("trade_date") <= F.lit(after))
-    newest_first = [F.col("trade_date").desc(), F.col("extracted_at").desc(), F.col("fact_id").desc()]
-    salted = old.withColumn("_salt", F.pmod(F.xxhash64("fact_id"), F.lit(salts)))
-    w1 = Window.partitionBy("stock_symbol", "_salt").orderBy(*newest_first)
-    w2 = Window.partitionBy("stock_symbol").orderBy(*newest_first)
-    first = salted.withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= rows).drop("_r", "_salt")
-    return first.withColumn("_r", F.row_number().over(w2)).where(F.col("_r") <= rows).drop("_r")
-
-
-def incremental_signal_rows(prices: DataFrame, sectors: DataFrame, dim: DataFrame, after: dt.date) -> DataFrame:
-    """Signal rows after ``after`` computed from the newer price rows plus each
-    symbol's previous 49 rows, equal to a full rebuild's rows on those dates."""
-    staged = staging.stage_prices(prices)
-    newer = staged.where(F.col("trade_date") > F.lit(after))
-    subset = newer.unionByName(history_before(staged, after))
-    base = joins.join_sector_day(joins.join_stock_dimension(subset, dim), staging.stage_sectors(sectors))
-    rebuilt = signals.investment_signals(metrics.compute_metrics(base))
-    return rebuilt.where(F.col("trade_date") > F.lit(after))
+
+def updated_metrics(prices: DataFrame, sectors: DataFrame, dim: DataFrame, tails: DataFrame | None,
+                    after: dt.date) -> DataFrame:
+    """Metrics of the rows after ``after`` and of the kept rows before them; no other history is read."""
+    base = metrics.base_rows(rows_after(prices, after), rows_after(sectors, after), dim).select(*metrics.BASE_COLUMNS)
+    return metrics.compute_metrics(base if tails is None else base.unionByName(tails))
 
 
 def update_signals_after(spark: SparkSession, prices: DataFrame, sectors: DataFrame, dim: DataFrame,
                          out: SignalTables, after: dt.date) -> None:
-    """Replace only the signal table's dates after ``after`` (dynamic partition overwrite)."""
-    rows = incremental_signal_rows(prices, sectors, dim, after)
+    """Replace only the signal table's dates after ``after`` (dynamic partition overwrite).
+
+    The table must be up to date through ``after``. A rerun reads the same kept rows and
+    writes the same dates.
+    """
+    computed = stored(updated_metrics(prices, sectors, dim, read_tails(spark, out, after), after), "updated-metrics")
+    rows = signals.investment_signals(computed).where(F.col("trade_date") > F.lit(after))
+    write_signal_dates(rows, out)
+    write_tails(computed, out)
+
+
+def write_signal_dates(rows: DataFrame, out: SignalTables) -> None:
+    """Put ``rows`` in place of the dates that they fall on; other dates stay."""
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("trade_date").parquet(out.signals))
 
 
 def incremental_signals(spark: SparkSession, tables_dir: str, after: dt.date = DEFAULT_AFTER) -> DataFrame:
-    """Rebuild the stored signals after ``after`` incrementally; return those rows."""
-    out = build_signal_tables(spark, tables_dir)
+    """Build the signals through ``after``, then add the later dates by an update; return those rows."""
+    out = SignalTables(new_work_dir(spark, "signals"))
     prices, sectors, dim = _warehouse(spark, tables_dir)
+    until = F.col("extracted_at") < F.lit(dt.datetime.combine(after + dt.timedelta(days=1), dt.time()))
+    write_signal_tables(spark, prices.where(until), sectors.where(until), dim, out)
     update_signals_after(spark, prices, sectors, dim, out, after)
     return signals.mart_columns(signals.signals_since(read_signals(spark, out), after))
+
+
+# -- late rows --------------------------------------------------------------
+
+def late_rows(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
+    """Source rows stamped before the target's latest time that the target lacks by ``key``."""
+    mark = target.agg(F.max("extracted_at")).first()[0]
+    before = source.where(F.lit(False) if mark is None else F.col("extracted_at") < F.lit(mark))
+    return before.join(target.select(key), key, "left_anti").select(*target.columns)
+
+
+def signals_changed_by(prices: DataFrame, sectors: DataFrame, dim: DataFrame, late_prices: DataFrame,
+                       late_sectors: DataFrame) -> DataFrame:
+    """Signal rows whose values change when the late rows join the other ones.
+
+    Only listings with a late price row, or whose sector has a late index row on one of
+    their dates, are computed anew. A row at place p of a series changes the rows
+    from p to the end of the longest window that holds it.
+    """
+    every, indices = prices.unionByName(late_prices), sectors.unionByName(late_sectors)
+    days = late_sectors.select(F.to_date("extracted_at").alias("_day")).distinct()
+    same_day = every.join(days, F.to_date("extracted_at") == F.col("_day"), "left_semi")
+    by_sector = metrics.base_rows(same_day, late_sectors, dim).where("sector_id is not null").select("stock_symbol")
+    listings = late_prices.select(F.col("symbol").alias("stock_symbol")).union(by_sector).distinct()
+    mine = every.join(listings, F.col("symbol").eqNullSafe(F.col("stock_symbol")), "left_semi")
+    computed = stored(metrics.stock_metrics(mine, indices, dim), "changed-series")
+    late = computed.join(late_prices.select("fact_id").withColumn("_late", F.lit(True)), "fact_id", "left").join(
+        late_sectors.select("sector_id").withColumn("_late_day", F.lit(True)), "sector_id", "left").where(
+        F.coalesce("_late", "_late_day"))
+    reach = F.sequence(F.col("series_position"), F.col("series_position") + metrics.LONGEST_WINDOW - 1)
+    places = late.select(F.col("stock_symbol").alias("_symbol"), F.explode(reach).alias("_place")).distinct()
+    reached = computed.join(places, F.col("stock_symbol").eqNullSafe(F.col("_symbol"))
+                            & (F.col("series_position") == F.col("_place")), "left_semi")
+    # All copies of a price row go together, since one of them may have been the row without an index.
+    return signals.investment_signals(computed.join(reached.select("fact_id").distinct(), "fact_id", "left_semi"))
+
+
+def backfill(db: Database, out: SignalTables) -> None:
+    """Add late buffer rows to the warehouse and replace the signal dates that they change.
+
+    The signals come first: a job stopped before the rows are added finds the same late rows
+    again. With no late rows nothing changes.
+    """
+    prices, sectors, dim = (db.read(t) for t in ("fact_stock_prices", "fact_sector_indices", "dim_stocks"))
+    late_prices = stored(late_rows(db.read("buf_stock_prices"), prices, "fact_id"), "late-prices")
+    late_sectors = stored(late_rows(db.read("buf_sector_indices"), sectors, "sector_id"), "late-sectors")
+    changed = stored(signals_changed_by(prices, sectors, dim, late_prices, late_sectors), "changed-signals")
+    dates = [r[0] for r in changed.select("trade_date").distinct().collect()]
+    if dates:
+        kept = read_signals(db.spark, out).where(F.col("trade_date").isin(dates)).join(
+            changed.select("fact_id").distinct(), "fact_id", "left_anti")
+        write_signal_dates(stored(changed.unionByName(kept), "changed-dates"), out)
+    db.append("fact_stock_prices", late_prices)
+    db.append("fact_sector_indices", late_sectors)
+
+
+def backfill_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The signal mart after late buffer rows have joined the warehouse."""
+    out = build_signal_tables(spark, tables_dir)
+    db = open_database(spark, tables_dir, ["dim_stocks", "fact_stock_prices", "fact_sector_indices",
+                                           "buf_stock_prices", "buf_sector_indices"])
+    backfill(db, out)
+    return signals.mart_columns(read_signals(spark, out))
