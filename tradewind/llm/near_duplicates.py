@@ -7,10 +7,9 @@ signature, and the share of equal bit pairs, corrected for chance collisions,
 estimates the similarity of candidates before their whole sets are compared.
 
 Documents with equal sets are one class from the start, so large groups of
-copies cost one comparison. In large buckets, members are first compared with a
-few hubs; then every pair of members that is still in different components is
-compared, so no link between components is lost and the pairs of a large group
-are never listed.
+copies cost one comparison. Members of a bucket are first compared with a few
+hubs; then every pair of members that is still in different components is
+compared, so no link between components is lost.
 """
 
 from __future__ import annotations
@@ -37,8 +36,6 @@ SIGNATURE_WORDS = HASHES // 32
 MARGIN = 0.18
 #: Places of the parities that rule out pairs before their whole sets are compared.
 PARITY_BITS = 1024
-#: Comparisons per bucket member above which hubs are tried first; results do not depend on it.
-PAIRS_PER_MEMBER = 20
 
 _HASH = mix(np.arange(1, HASHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 _BAND = mix(np.arange(1, BANDS + 1, dtype=np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F))
@@ -173,20 +170,18 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 80
 def _bucket_links(members: DataFrame, facts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links that join all bucket members whose sets reach the threshold.
 
-    While comparing all pairs across components would be much work, and the last
-    hub saved most of it, the members outside each bucket's largest component
-    are compared with one hub inside it, another one each time. Then all pairs
-    that still lie in different components are compared, so the result does not
-    depend on the hubs.
+    In each pass the members outside a bucket's largest component are compared with one
+    hub inside it, another one each time, for as long as the last pass halved the work that is
+    left. Then all pairs that still lie in different components are compared, so the result
+    does not depend on the hubs, and few of the pairs of a large group are ever listed.
     """
-    most = PAIRS_PER_MEMBER * members.count()
     labelled, links, before = members.withColumn("component", F.col("doc")), None, math.inf
     for turn in itertools.count():
         mixed = _mixed_buckets(labelled, turn)
         todo = mixed.where("component <> largest").agg(F.sum("members")).first()[0] or 0
         if not todo and links is not None:
             return links
-        hubs = todo > most and todo < before / 10
+        hubs = todo < before / 2
         pairs = stored(_plausible(mixed, facts, percent, hubs), "pairs")
         new = _confirmed(pairs, sets, percent)
         links = stored(new if links is None else links.unionByName(new), "links")
