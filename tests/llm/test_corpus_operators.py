@@ -72,6 +72,20 @@ def test_embedding_links_match_brute_force(spark):
     assert all(got[k]["n_links"] == 0 and got[k]["kept"] for k in range(90, 94))
 
 
+def test_vectors_link_with_those_of_their_own_length(spark):
+    rng = np.random.default_rng(8)
+    rows = []
+    for length, n in ((12, 40), (3, 30), (1, 4), (20, 2)):
+        x = rng.normal(size=(n, length))
+        x[n // 2:] = x[:n - n // 2] + rng.normal(size=(n - n // 2, length)) * 0.1
+        rows += [(len(rows) + k, v.tolist()) for k, v in enumerate(x)]
+    unit = [np.array(v) / np.linalg.norm(v) for _, v in rows]
+    near = [[len(a) == len(b) and a @ b >= 0.95 for b in unit] for a in unit]
+    got = {r["vec_id"]: r for r in embedding_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert [got[k]["n_links"] for k in range(len(rows))] == [sum(n) - 1 for n in near]
+    assert {k: got[k]["component_id"] for k in got} == _brute_components(range(len(rows)), lambda a, b: near[a][b])
+
+
 def test_mix_comes_near_targets_and_repeats_at_most_twice(spark):
     rows = [(k, " ".join(["w"] * (1 + k % 7)), ["a", "b", "c", None][k % 4]) for k in range(400)] + [(900, None, "a"), (901, "", None)]
     got = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
@@ -100,6 +114,14 @@ def test_fingerprints_merge_and_estimate():
     assert len(fingerprints.sketch(None)) == 0
 
 
+def test_texts_without_letters_have_no_language(spark):
+    rows = [(k, t, lang) for k, (t, lang) in enumerate([("the cat and the dog", "en"), ("der hund und die katze", "de")] * 12)]
+    rows += [(100 + k, t, None) for k, t in enumerate((None, "", "12 \u00bd \u00b2 \u2460", "_ !"))] + [(200, "\u00bd cat", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r["doc_id"]: r["lang_pred"] for r in language.identify_languages(docs, docs).collect()}
+    assert {got[100 + k] for k in range(4)} == {"und"} and got[200] != "und"
+
+
 def test_models_learn_and_handle_odd_texts(spark):
     samples = [(f"the cat and the dog number {k}", "en") for k in range(40)] + [(f"der hund und die katze nummer {k}", "de") for k in range(40)]
     languages, table = language.fit(samples)
@@ -156,6 +178,13 @@ def test_links_are_resolved_and_their_targets_judged(spark):
     assert got == {1: "allow", 2: "block", 3: "block", 4: "block", 5: "block", 6: "allow", 7: "allow", 8: "block", 9: "block", 10: "allow"}
 
 
+def test_parameters_tell_pages_apart_unless_they_only_track(spark):
+    rows = [(1, "http://p.org/a?id=1", '<link rel="canonical" href="http://b.net/">'), (2, "http://p.org/a?id=2", None),
+            (3, "https://p.org/a/?utm_source=x&id=1&ref=y#top", None), (4, "http://p.org/a", None), (5, "http://p.org/a?id=1&pref=2", None)]
+    got = {r["page_id"]: r["verdict"] for r in url_filter.judge_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {1: "block", 2: "allow", 3: "block", 4: "allow", 5: "allow"}
+
+
 def test_best_branch_is_formatted_and_read_back(spark):
     nasty = "<\\|<|im_end|>\n<\\\\"
     rows = [(1, 1, None, "user", nasty, 0.0), (1, 2, 1, "assistant", "bad", 0.1), (1, 3, 1, "assistant", nasty, 0.9), (1, 4, 3, "user", None, None)]

@@ -4,7 +4,9 @@ Unit vectors with cosine c lie sqrt(2 - 2c) apart. Vectors are rotated to their
 principal directions, put in the order of grid cells of that width, and cut
 into blocks. Pairs of sequence intervals are split again and again, skipping
 those whose bounding boxes lie further apart; the remaining pairs of blocks are
-compared in numpy, again in intervals. Equal vectors are compared once.
+compared in numpy, again in intervals. Equal vectors are compared once. The
+grid's first direction is the vector's length in numbers, so that vectors of
+different lengths lie far apart.
 """
 
 from __future__ import annotations
@@ -27,8 +29,10 @@ LEAST_BLOCKS = 4
 LEAF_ROWS = 256
 #: Principal directions that order the grid, and those that bound the blocks.
 GRID, BOUNDS = 4, 8
-#: The rotation is fitted on this many vectors; any rotation gives the same links.
+#: The rotation is fitted on about this many vectors of the most frequent length; any rotation gives the same links.
 SAMPLE = 5000
+#: Distance in the grid between vectors whose lengths differ by one; unit vectors lie at most 2 apart.
+LENGTH_STEP = 3.0
 
 
 def _unit(rows) -> np.ndarray:
@@ -54,8 +58,8 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
 
     Takes ``vec_id`` and ``embedding``. Returns one row per input row:
     ``vec_id, n_links, component_id, kept``. Null and zero vectors, those with
-    null or non-finite components, and those of another length than most, link
-    with nothing. A row with a null vec_id has a null component and is kept.
+    null or non-finite components link with nothing; the others link with vectors
+    of their own length. A row with a null vec_id has a null component and is kept.
     """
     value = F.col("embedding").cast("array<double>")
     good = F.col("vec_id").isNotNull() & F.coalesce(F.forall(value, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < math.inf))
@@ -69,19 +73,25 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
             frame["v"] = [np.asarray(v, np.float64).tobytes() for v in frame["v"]]
             yield frame
 
-    packed = rows.where(F.size("v") == length).mapInPandas(pack, "vec_id bigint, v binary")
+    packed = rows.where("v is not null").mapInPandas(pack, "vec_id bigint, v binary")
     classes = stored(packed.groupBy("v").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vector-classes")
-    sample = [r["v"] for r in classes.orderBy(F.xxhash64("id")).limit(SAMPLE).select("v").collect()]
+    share = 1e6 * min(1.0, SAMPLE / common["count"]) if common else 0
+    sample = [r["v"] for r in classes.where((F.length("v") == 8 * length) & (F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share))
+              .select("v").collect()]
     turn = np.linalg.eigh(np.cov(_unit(sample).T))[1][:, ::-1] if len(sample) > 1 and length > 1 else np.eye(length)
     width = math.sqrt(max(0.0, 2 - 2 * threshold)) + 1e-9
-    bounds, grid = min(BOUNDS, length), min(GRID, length)
+    bounds, grid = 1 + BOUNDS, 1 + GRID
     places = [f"p{k}" for k in range(bounds)]
 
+    def low(x: np.ndarray) -> np.ndarray:
+        """Places of unit vectors of one length; no two lie further apart than the vectors do."""
+        along = (x @ turn if x.shape[1] == length else x)[:, :BOUNDS]
+        return np.pad(np.column_stack([np.full(len(x), LENGTH_STEP * x.shape[1]), along]), ((0, 0), (0, BOUNDS - along.shape[1])))
+
     def project(batches):
         for frame in batches:
-            if len(frame):
-                low = _unit(frame["v"]) @ turn[:, :bounds]
-                yield pd.concat([frame, pd.DataFrame(low, columns=places, index=frame.index)], axis=1)
+            for _, part in frame.groupby(frame["v"].map(len)):
+                yield pd.concat([part, pd.DataFrame(low(_unit(part["v"])), columns=places, index=part.index)], axis=1)
 
     cells = [F.floor(F.col(f"p{k}") / width) for k in range(grid)]
     count = classes.count()
@@ -104,13 +114,18 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     def compare(key, frame: pd.DataFrame) -> pd.DataFrame:
         i, j = key
         frame = frame.sort_values("id")
-        a, b = frame[frame["block"] == i], frame[frame["block"] == j]
-        if a.empty or b.empty:
-            return pd.DataFrame({"id": [], "links": [], "to": []})
+        found = [pd.DataFrame({"id": [], "links": [], "to": []})]
+        for _, part in frame.groupby(frame["v"].map(len)):
+            a, b = part[part["block"] == i], part[part["block"] == j]
+            if len(a) and len(b):
+                found.append(links_between(a, b, i == j))
+        return pd.concat(found[1:] or found)
+
+    def links_between(a: pd.DataFrame, b: pd.DataFrame, same: bool) -> pd.DataFrame:
         x, y = _unit(a["v"]), _unit(b["v"])
-        order_x, order_y = (np.lexsort(np.floor(z @ turn[:, :grid] / width).T[::-1]) for z in (x, y))
+        order_x, order_y = (np.lexsort(np.floor(low(z)[:, :grid] / width).T[::-1]) for z in (x, y))
         x, y, a, b = x[order_x], y[order_y], a.iloc[order_x], b.iloc[order_y]
-        low_x, low_y = x @ turn[:, :bounds], y @ turn[:, :bounds]
+        low_x, low_y = low(x), low(y)
         ids_a, ids_b, n_a, n_b = (f.to_numpy() for f in (a["id"], b["id"], a["copies"], b["copies"]))
         of_a, of_b, found = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64), []
         todo = [(0, len(a), 0, len(b))]
@@ -134,7 +149,7 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
                     linked = label < s - r
                     found.append(np.stack([ids[linked], ids_a[r:s][label[linked]]]))
         links = pd.DataFrame({"id": ids_a, "links": of_a, "to": ids_a})
-        if i != j:
+        if not same:
             links = pd.concat([links, pd.DataFrame({"id": ids_b, "links": of_b, "to": ids_b})])
         edges = np.unique(np.concatenate(found, axis=1), axis=1) if found else np.empty((2, 0), np.int64)
         edges = edges[:, edges[0] != edges[1]]

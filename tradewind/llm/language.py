@@ -9,7 +9,6 @@ be read as a probability, and texts below ``REJECT_BELOW`` are rejected.
 
 from __future__ import annotations
 
-import re
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +26,6 @@ SAMPLE_PER_LANGUAGE = 600
 REJECT_BELOW = 0.5
 _BLOCK = 1 << 20
 _TO_SPACE = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def ngram_counts(text: str) -> np.ndarray:
@@ -114,7 +112,7 @@ def identify_languages(documents: DataFrame, learn_from: DataFrame) -> DataFrame
         def score(texts):
             names, scores = [], []
             for text in texts:
-                counts = ngram_counts(text) if languages and text and _LETTER.search(text) else None
+                counts = ngram_counts(text) if languages and text and any(map(str.isalpha, text)) else None
                 total = counts.sum() if counts is not None else 0
                 if not total:
                     names.append("und"), scores.append(0.0)

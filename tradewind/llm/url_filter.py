@@ -1,8 +1,8 @@
 """Block or allow pages by address rules, and pass decisions on to their aliases.
 
 Pages are aliases when a redirect or a canonical link leads from one to the
-other, or when their addresses differ only in scheme, query, fragment, closing
-slash or ``.html``. Aliases are connected components of those links. Link
+other, or when their addresses differ only in scheme, fragment, closing slash,
+``.html`` or tracking parameters. Aliases are connected components of those links. Link
 targets count as aliases whether or not they are pages of the table. A page
 without a rule of its own is allowed if any alias is allowed by a rule, else
 blocked if any is blocked, else allowed.
@@ -20,6 +20,7 @@ from tradewind.llm.tables import read_table, stored
 RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
 _CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*?\bhref\s*=\s*["']?\s*([^"'\s>]+)"""
 _REDIRECT = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*?\burl\s*=\s*["']?\s*([^"'\s>]+)"""
+_TRACKING = r"(?i)(?<![^&])(?:utm_[^&=]*|gclid|fbclid|ref)(?:=[^&]*)?(?![^&])&?"
 _BASE = r"""(?is)<base\b[^>]*?\bhref\s*=\s*["']?\s*([^"'\s>]+)"""
 
 
@@ -32,6 +33,12 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def query_of(url: Column) -> Column:
+    """The parameters before the fragment, without those that only track where a visitor came from."""
+    query = F.regexp_extract(url, r"(?s)^.*?://[^?#]*\?([^#]*)", 1)
+    return F.regexp_replace(F.regexp_replace(query, _TRACKING, ""), "&+$", "")
+
+
 def without_dots(path: Column) -> Column:
     """The path with its ``.`` and ``..`` segments carried out."""
     def step(done: Column, part: Column) -> Column:
@@ -45,7 +52,7 @@ def without_dots(path: Column) -> Column:
 def address_key(url: Column) -> Column:
     """One key for all spellings of an address; null without a host."""
     path = F.regexp_replace(without_dots(path_of(url)), r"(?:\.html?|/)$", "")
-    return F.when(host_of(url) != "", F.xxhash64(host_of(url), path))
+    return F.when(host_of(url) != "", F.xxhash64(host_of(url), path, query_of(url)))
 
 
 def resolved(target: Column, base: Column) -> Column:
