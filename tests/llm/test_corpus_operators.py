@@ -194,6 +194,15 @@ def test_best_branch_is_formatted_and_read_back(spark):
     assert (got["n_turns"], got["turns_sha256"], got["loss_chars"]) == (3, want, len(nasty))
 
 
+def test_circles_end_and_null_conversations_are_kept(spark):
+    rows = [(None, 1, None, "user", "hi"), (None, 2, 1, "assistant", "yes"), (3, 1, 2, "user", "a"), (3, 2, 1, "user", "b"),
+            (3, 3, 2, "user", "under the circle"), (4, 1, 1, "user", "own parent"), (5, 1, 9, "user", "no such parent"),
+            (5, 2, 1, "user", "x")]
+    rows += [(6, k, k - 1 if k > 1 else None, "user", str(k)) for k in range(1, 10)]
+    made = chat.format_trees(spark.createDataFrame(rows, "conv_id long, node int, parent int, role string, text string").withColumn("score", F.lit(0.0)))
+    assert {r["conv_id"]: r["n_turns"] for r in chat.read_back(made).collect()} == {None: 2, 5: 2, 6: 9}
+
+
 def test_texts_of_a_row_are_compared(spark):
     words = " ".join(f"w{k}" for k in range(60))
     rows = [(1, words, words, "x"), (2, None, "", "x"), (3, words, "other words", "x")]

@@ -38,28 +38,35 @@ def format_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
     """The best ``branches`` root-to-leaf paths of every tree as formatted texts.
 
     Takes ``conv_id, node, parent, role, text, score``; a null parent marks a
-    root, and null texts, roles and scores count as empty or 0. Returns
-    ``conv_id, leaf, formatted, loss_spans`` (start from 1 and length in code
-    points). Equal scores are ranked by the smaller leaf number.
+    root, as does one that is not in the table. Null texts, roles and scores
+    count as empty or 0. Returns ``conv_id, leaf, formatted, loss_spans`` (start
+    from 1 and length in code points). Equal scores are ranked by the smaller leaf number. Messages with
+    a null conv_id form one tree. A message whose parents run in a circle has
+    no root, so no path leads to it.
     """
-    nodes = stored(messages.select("conv_id", "node", "parent", F.coalesce("role", F.lit("")).alias("role"),
-                                   F.coalesce("text", F.lit("")).alias("text"),
-                                   F.coalesce("score", F.lit(0.0)).alias("score")), "messages")
-    up = nodes.where("parent is not null").select("conv_id", "node", F.col("parent").alias("above"))
+    nodes = stored(messages.select(
+        F.struct("conv_id").alias("conv_id"),  # null ids inside a struct are equal in joins
+        "node", "parent", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"),
+        F.coalesce("score", F.lit(0.0)).alias("score")), "messages")
+    sizes = nodes.groupBy("conv_id").agg(F.count("*").alias("size"))
+    places = nodes.select("conv_id", "node", "parent").join(sizes, "conv_id")
+    up = places.where("parent is not null").select("conv_id", "node", F.col("parent").alias("above"), "size")
     inner = up.select("conv_id", F.col("above").alias("node")).distinct()
-    paths = nodes.join(inner, ["conv_id", "node"], "left_anti").select(
-        "conv_id", F.col("node").alias("leaf"), "node", F.lit(0).alias("height"))
+    paths = places.join(inner, ["conv_id", "node"], "left_anti").select(
+        "conv_id", F.col("node").alias("leaf"), "node", F.lit(0).alias("height"), "size")
     reach = 1
-    while not up.isEmpty():
-        higher = paths.join(up, ["conv_id", "node"]).select(
-            "conv_id", "leaf", F.col("above").alias("node"), (F.col("height") + reach).alias("height"))
+    while not up.isEmpty():  # a way up that is longer than its tree has messages runs in a circle
+        higher = paths.join(up.drop("size"), ["conv_id", "node"]).select(
+            "conv_id", "leaf", F.col("above").alias("node"), (F.col("height") + reach).alias("height"), "size")
         paths = stored(paths.unionByName(higher), "paths")
         further = up.select("conv_id", F.col("node").alias("above"), F.col("above").alias("top"))
-        up = stored(up.join(further, ["conv_id", "above"]).select("conv_id", "node", F.col("top").alias("above")), "jumps")
         reach *= 2
+        up = stored(up.join(further, ["conv_id", "above"]).where(F.col("size") >= reach)
+                    .select("conv_id", "node", F.col("top").alias("above"), "size"), "jumps")
     whole = paths.join(nodes, ["conv_id", "node"])
     ranked = Window.partitionBy("conv_id").orderBy(F.desc("total"), "leaf")
-    chosen = (whole.groupBy("conv_id", "leaf").agg(F.sum("score").alias("total"))
+    chosen = (whole.groupBy("conv_id", "leaf").agg(F.sum("score").alias("total"), F.max("height").alias("height"), F.first("size").alias("size"))
+              .where("height < size")
               .withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= branches).select("conv_id", "leaf"))
     head = F.concat(F.lit(START), F.replace(escape(F.col("role")), F.lit("\n"), F.lit("<\\n")), F.lit("\n"))
     turn = F.struct((-F.col("height")).alias("place"), head.alias("head"), escape(F.col("text")).alias("body"),
@@ -72,7 +79,7 @@ def format_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
     step = lambda s, t: F.struct((s["next"] + size(t)).alias("next"), F.when(t["trained"], F.concat(s["spans"], F.array(
         F.struct((s["next"] + F.length(t["head"])).alias("start"), F.length(t["body"]).alias("length"))))
     ).otherwise(s["spans"]).alias("spans"))
-    return lists.select("conv_id", "leaf", F.concat_ws("", F.transform(
+    return lists.select("conv_id.conv_id", "leaf", F.concat_ws("", F.transform(
         "turns", lambda t: F.concat(t["head"], t["body"], F.lit(closing)))).alias("formatted"),
         F.aggregate("turns", first, step, lambda s: s["spans"]).alias("loss_spans"))
 

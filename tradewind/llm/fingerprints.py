@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradewind.llm.shingles import shingle_hashes
+from tradewind.llm.shingles import distinct, shingle_hashes
 
 KEPT = 128
 SHINGLE_WORDS = 5
@@ -26,7 +26,7 @@ _RANGE = float(1 << 32)
 def sketch(text: str | None) -> np.ndarray:
     """The ``KEPT`` smallest distinct 32-bit shingle hashes; none for a text without words."""
     hashes = shingle_hashes((text or "").encode("utf-8", "replace"), SHINGLE_WORDS) >> np.uint64(32)
-    return np.unique(hashes)[:KEPT].astype(np.uint32)
+    return distinct(hashes)[:KEPT].astype(np.uint32)
 
 
 def merge(a: np.ndarray, b: np.ndarray) -> np.ndarray:

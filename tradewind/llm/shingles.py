@@ -24,6 +24,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in ascending order, by sorting, which is quicker than ``np.unique`` on short arrays."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
 def shingle_hashes(text: bytes | None, size: int) -> np.ndarray:
     """Sorted distinct hashes of the ``size``-word shingles.
 
@@ -40,4 +46,4 @@ def shingle_hashes(text: bytes | None, size: int) -> np.ndarray:
     total = np.zeros(last, np.uint64)
     for k in range(size):
         total += mix(hashes[k:k + last] + _MULTIPLIERS[k]) * _MULTIPLIERS[k]
-    return np.unique(mix(total))
+    return distinct(mix(total))
