@@ -14,15 +14,26 @@ from tradewind.llm import language, mixing, near_duplicates, packing, toxicity
 from tradewind.llm.tables import read_table, stored
 
 
+#: Columns that stages read. All others are passed on, whatever their names.
+READ = ("doc_id", "text", "lang", "source")
+
+
+def apart(docs: DataFrame) -> DataFrame:
+    """The documents with the columns that no stage reads under names that no stage adds."""
+    return docs.toDF(*[c if c in READ else f"passed_on_{k}" for k, c in enumerate(docs.columns)])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose toxicity score is below the threshold."""
-    scored = toxicity.score_toxicity(docs, docs, read_table(spark, folder, "labels"))
-    return scored.where(F.col("toxicity") < toxicity.TOXIC_FROM).select(*docs.columns)
+    own = apart(docs)
+    scored = toxicity.score_toxicity(own, own, read_table(spark, folder, "labels"))
+    return scored.where(F.col("toxicity") < toxicity.TOXIC_FROM).select(*own.columns).toDF(*docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose language is recognised with enough confidence."""
-    return language.identify_languages(docs, docs).where("accepted").select(*docs.columns)
+    own = apart(docs)
+    return language.identify_languages(own, own).where("accepted").select(*own.columns).toDF(*docs.columns)
 
 
 def numbered(docs: DataFrame) -> DataFrame:
@@ -32,20 +43,23 @@ def numbered(docs: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group; documents without an id all stay."""
-    rows = numbered(docs)
+    own = apart(docs)
+    rows = numbered(own)
     named = rows.where("doc_id is not null")
     groups = near_duplicates.near_duplicate_groups(named.select(F.col("row").alias("doc_id"), "text"))
     kept = (groups.select(F.col("doc_id").alias("row"), "component_id").join(named.select("row", "doc_id"), "row")
             .groupBy("component_id").agg(F.min(F.struct("doc_id", "row")).alias("first")).select("first.row"))
-    return named.join(kept, "row", "left_semi").unionByName(rows.where("doc_id is null")).select(*docs.columns)
+    return named.join(kept, "row", "left_semi").unionByName(rows.where("doc_id is null")).select(
+        *own.columns).toDF(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents repeated as often as the source mix takes them."""
-    rows = numbered(docs)
+    own = apart(docs)
+    rows = numbered(own)
     copies = mixing.mix_rows(rows).where("copies > 0").select("row", "copies")
     return (rows.join(copies, "row").withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
-            .select(*docs.columns))
+            .select(*own.columns).toDF(*docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import Counter
 
 import corpus_pipeline
 from tradewind.llm import mixing
+from tradewind.session import new_work_dir
 
 COLUMNS = "doc_id long, text string, source string"
 
@@ -23,3 +24,15 @@ def test_mix_repeats_each_row_by_its_own_copies(spark):
     got = Counter(r["text"] for r in corpus_pipeline.mix_to_weights(spark, docs, "").collect())
     assert sum(got.values()) == sum(r["copies"] for r in mixing.mix_sources(docs).collect())
     assert max(got.values()) <= mixing.COPIES and {text for id_, text, _ in rows if id_ is None} & set(got)
+
+
+def test_columns_with_names_that_stages_use_are_passed_on(spark):
+    rows = [(k, f"{word} number {k} of the {word}s", lang, "x", "own", 5, 0.5, False, 7.0, k)
+            for k, (word, lang) in enumerate([("house", "en"), ("katze", "de")] * 20)]
+    docs = spark.createDataFrame(rows, COLUMNS.replace("source", "lang string, source") + ", lang_pred string, copies int, "
+                                 "score double, accepted boolean, toxicity double, row long")
+    folder = new_work_dir(spark, "labels")
+    spark.createDataFrame([(k, 0) for k in range(40)], "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        got = stage(spark, docs, folder)
+        assert got.schema.names == docs.schema.names and {tuple(r) for r in got.collect()} <= set(rows) and not got.isEmpty()
