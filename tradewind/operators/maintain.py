@@ -174,16 +174,16 @@ def _plain(name) -> F.Column:
     return F.lower(V.strip_text(F.col(name)))
 
 
-def fitting_index(rows: DataFrame, sector: str, indices: DataFrame, result: str) -> DataFrame:
-    """Add ``result``, the index name that ``sector`` fits once white space around it and case are ignored.
+def fitting_name(rows: DataFrame, column: str, known: DataFrame, name: str, result: str) -> DataFrame:
+    """Add ``result``, the ``name`` in ``known`` that ``column`` fits once white space around it and case are ignored.
 
     Of several names the exactly equal one is taken, else the first in code-point order;
-    a sector that fits none gives NULL.
+    a value that fits none gives NULL.
     """
-    names = indices.select("index_name").distinct().groupBy(_plain("index_name").alias("_plain")).agg(
-        F.min("index_name").alias("_first"), F.collect_set("index_name").alias("_names"))
-    fits = F.when(F.array_contains("_names", F.col(sector)), F.col(sector)).otherwise(F.col("_first"))
-    return (rows.withColumn("_key", _plain(sector)).join(names, F.col("_key") == F.col("_plain"), "left")
+    names = known.select(F.col(name).alias("_name")).distinct().groupBy(_plain("_name").alias("_plain")).agg(
+        F.min("_name").alias("_first"), F.collect_set("_name").alias("_names"))
+    fits = F.when(F.array_contains("_names", F.col(column)), F.col(column)).otherwise(F.col("_first"))
+    return (rows.withColumn("_key", _plain(column)).join(names, F.col("_key") == F.col("_plain"), "left")
             .withColumn(result, fits).drop("_key", "_plain", "_first", "_names"))
 
 
@@ -193,9 +193,9 @@ def assign_sectors(dim: DataFrame, catalog: DataFrame, indices: DataFrame) -> Da
     A listing without a known sector takes the one of the catalog row with its exact
     symbol, if that fits an index. Every other sector stays as it is.
     """
-    offered = (fitting_index(catalog.select("symbol", "sector"), "sector", indices, "_offered")
+    offered = (fitting_name(catalog.select("symbol", "sector"), "sector", indices, "index_name", "_offered")
                .groupBy(F.col("symbol").alias("_c_symbol")).agg(F.min("_offered").alias("_offered")))
-    rows = fitting_index(dim, "sector", indices, "_own").join(offered, F.col("symbol") == F.col("_c_symbol"), "left")
+    rows = fitting_name(dim, "sector", indices, "index_name", "_own").join(offered, F.col("symbol") == F.col("_c_symbol"), "left")
     unknown = F.coalesce(_plain("sector"), F.lit("")).isin("", schemas.DEFAULT_SECTOR.lower())
     sector = F.coalesce("_own", F.when(unknown, F.col("_offered")), "sector")
     return rows.select(*[sector.alias(c) if c == "sector" else F.col(c) for c in DIM_COLUMNS])

@@ -86,10 +86,10 @@ def as_arrays(df: DataFrame) -> DataFrame:
     return out
 
 
-def gbt(seed: int = DEFAULT_SEED, max_iter: int = 20) -> GBTRegressor:
+def gbt(seed: int = DEFAULT_SEED, max_iter: int = 20, depth: int = 5, step: float = 0.1) -> GBTRegressor:
     """Boosted regression trees: 20 trees, depth 5, 32 bins, step 0.1, squared loss."""
-    return GBTRegressor(featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=5, maxBins=32,
-                        stepSize=0.1, lossType="squared", seed=seed)
+    return GBTRegressor(featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=depth, maxBins=32,
+                        stepSize=step, lossType="squared", seed=seed)
 
 
 def training_rows(train: DataFrame, partitions: int) -> DataFrame:
@@ -99,8 +99,9 @@ def training_rows(train: DataFrame, partitions: int) -> DataFrame:
             .sortWithinPartitions("stock_symbol", "trade_date", "fact_id", "sector_id"))
 
 
-def train_gbt(train: DataFrame, partitions: int, seed: int = DEFAULT_SEED, max_iter: int = 20) -> GBTRegressionModel:
-    return gbt(seed, max_iter).fit(training_rows(train, partitions))
+def train_gbt(train: DataFrame, partitions: int, seed: int = DEFAULT_SEED, max_iter: int = 20, depth: int = 5,
+              step: float = 0.1) -> GBTRegressionModel:
+    return gbt(seed, max_iter, depth, step).fit(training_rows(train, partitions))
 
 
 def evaluate_rmse(scored: DataFrame) -> float | None:

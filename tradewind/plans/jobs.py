@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradewind.operators import maintain, validate
+from tradewind.operators import history, maintain, validate
 from tradewind.sources import feeds
 from tradewind.sources.database import Database
 from tradewind.sources.tables import stored
@@ -211,3 +211,18 @@ def replay_days(db: Database, landed: Landed) -> DataFrame:
         ingest_days(db, checked, [day])
         sync_tables(db, clock, purge=True)
     return db.read("sync_reports").join(days, "synced_at")
+
+
+def repair_prices(db: Database, on_step: StepHook = None) -> None:
+    """Leave one price row for each listing and session, and set all others aside with their reason.
+
+    Rows go to ``quarantined_prices`` before they leave the history, each once, so a stopped
+    repair can run again. A repaired history stays as it is.
+    """
+    db.declare(["fact_stock_prices", "dim_stocks", "quarantined_prices"])
+    fates = stored(history.price_fates(db.read("fact_stock_prices"), db.read("dim_stocks")), "price-fates")
+    kept = fates.where(F.col("fate") == history.KEPT)
+    aside = fates.where(F.col("fate") != history.KEPT)
+    db.append("quarantined_prices", aside.join(db.read("quarantined_prices").select("fact_id"), "fact_id", "left_anti"))
+    _step(on_step, "quarantine")
+    db.replace_dates("fact_stock_prices", kept, db.dates("fact_stock_prices"))

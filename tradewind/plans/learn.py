@@ -16,13 +16,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewind.operators import backtest, ml, signals
-from tradewind.plans import loads, transform
+from tradewind.operators import backtest, drift, ml, signals
+from tradewind.plans import jobs, loads, transform
 from tradewind.session import new_work_dir
+from tradewind.sources.database import open_database
 from tradewind.sources.tables import stored
 
 CUTOFF = ml.DEFAULT_CUTOFF
 PREDICT_AFTER = dt.date(2026, 4, 7)
+#: Where validation starts when model settings are chosen, and the depths and steps to choose from.
+VALIDATE_FROM = dt.date(2026, 1, 1)
+SETTINGS = [(depth, step) for depth in (3, 5, 7) for step in (0.05, 0.1)]
 _KEYS = ["fact_id", "sector_id", "stock_symbol", "trade_date"]
 
 
@@ -152,15 +156,65 @@ def walk_forward_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return walk_forward(ml.assemble_features(labelled).drop("raw_features"))
 
 
+def feature_drift(spark: SparkSession, tables_dir: str, cutoff: dt.date = CUTOFF) -> DataFrame:
+    """Per day from the cutoff on and feature: the distance of the day's values from those of the train rows."""
+    labelled, _ = labelled_signals(spark, tables_dir)
+    return drift.feature_drift(labelled, cutoff)
+
+
+def choose_settings(rows: DataFrame, sets: FeatureSets, cutoff: dt.date = CUTOFF, validate_from: dt.date = VALIDATE_FROM,
+                    settings: list[tuple[int, float]] = SETTINGS, seed: int = ml.DEFAULT_SEED) -> DataFrame:
+    """Try each depth and step on the last part of the train rows, and save the best model, trained on all of them.
+
+    ``rows`` are labelled rows with all features. No target that a model learns lies in the period that
+    it is measured on. The test rows are scored once, by the chosen model. Each model is saved with
+    the scaling of its own train rows; one row of figures for each setting reaches the driver.
+    """
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = stored(rows, "tuning")
+    split = ml.split_by_date(rows, cutoff, embargo=True)
+    train, test = (split.where(F.col("split") == name).drop("split") for name in (ml.TRAIN, ml.TEST))
+    fit = ml.split_by_date(rows, validate_from, embargo=True).where(F.col("split") == ml.TRAIN)
+    scaling = ml.preprocessor().fit(fit)
+    fit = stored(scaling.transform(fit), "fit-rows")
+    validation = stored(scaling.transform(train.where(F.col("trade_date") >= F.lit(validate_from))), "validation-rows")
+    errors = {(depth, step): ml.evaluate_rmse(ml.train_gbt(fit, partitions, seed, depth=depth, step=step).transform(validation))
+              for depth, step in settings}
+    best = min(settings, key=lambda s: (float("inf") if errors[s] is None else errors[s], *s))
+    scaling = ml.preprocessor().fit(train)
+    model = ml.train_gbt(scaling.transform(train), partitions, seed, depth=best[0], step=best[1])
+    scaling.write().overwrite().save(sets.preprocessor)
+    model.write().overwrite().save(sets.model)
+    test_rmse = ml.evaluate_rmse(model.transform(scaling.transform(test)))
+    counts = fit.count(), validation.count()
+    return spark.createDataFrame(
+        [(*s, *counts, errors[s], s == best, test_rmse if s == best else None) for s in settings],
+        "depth int, step double, fit_rows bigint, validation_rows bigint, validation_rmse double, chosen boolean, test_rmse double")
+
+
+def tune_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The error of each model setting on the validation period, and of the chosen one on the test period."""
+    labelled, _ = labelled_signals(spark, tables_dir)
+    return choose_settings(ml.assemble_features(labelled).drop("raw_features"), FeatureSets(new_work_dir(spark, "tuned")))
+
+
 # -- the three jobs ---------------------------------------------------------
 
 def write_feature_sets(spark: SparkSession, tables_dir: str, cutoff: dt.date = CUTOFF,
                        fit_on_train: bool = False, embargo: bool = False) -> tuple[FeatureSets, dict[str, int]]:
-    """Label, assemble, scale (fit saved) and split; write the full, train and test sets.
+    """Build and label the signals of a folder of tables, then store their feature sets."""
+    labelled, _ = labelled_signals(spark, tables_dir)
+    return store_feature_sets(labelled, cutoff, fit_on_train, embargo)
+
+
+def store_feature_sets(labelled: DataFrame, cutoff: dt.date, fit_on_train: bool = False,
+                       embargo: bool = False) -> tuple[FeatureSets, dict[str, int]]:
+    """Assemble, scale (fit saved) and split labelled rows; write the full, train and test sets.
 
     The train and test row counts are written beside them and returned with the locations.
     """
-    labelled, _ = labelled_signals(spark, tables_dir)
+    spark = labelled.sparkSession
     sets = FeatureSets(new_work_dir(spark, "features"))
     model = ml.fit_preprocessor(labelled, cutoff if fit_on_train else None)
     model.write().overwrite().save(sets.preprocessor)
@@ -240,3 +294,25 @@ def row_counts(spark: SparkSession, tables_dir: str, cutoff: dt.date = CUTOFF) -
     """Sizes of the sync batches, the lost buffer rows and the train and test sets."""
     sets, _ = write_feature_sets(spark, tables_dir, cutoff)
     return loads.sync_counts(spark, tables_dir).unionByName(spark.read.parquet(sets.row_counts))
+
+
+def forecast_newest(spark: SparkSession, out: transform.SignalTables) -> DataFrame:
+    """Train on all signal rows before the newest date and predict the next change of the rows on it."""
+    labelled = ml.next_day_target(transform.read_signals(spark, out))
+    newest = spark.read.parquet(out.signals).agg(F.max("trade_date")).first()[0]
+    sets, _ = store_feature_sets(labelled, newest)
+    fit_model(spark, sets)
+    _, model = ml.load_models(sets.preprocessor, sets.model)
+    model.transform(spark.read.parquet(sets.test)).select(
+        "stock_symbol", "trade_date", "sector", "last_price", "algorithmic_signal", "prediction"
+    ).write.mode("overwrite").parquet(sets.predictions)
+    return spark.read.parquet(sets.predictions)
+
+
+def forecast_next_session(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every landed day, sync, build the signals, train, and predict each listing's next change."""
+    db = open_database(spark, tables_dir, jobs.BUFFER_TABLES + jobs.WAREHOUSE_TABLES)
+    jobs.replay_days(db, loads.landed(spark, tables_dir))
+    out = transform.SignalTables(new_work_dir(spark, "signals"))
+    transform.write_signal_tables(spark, *(db.read(t) for t in ("fact_stock_prices", "fact_sector_indices", "dim_stocks")), out)
+    return forecast_newest(spark, out)

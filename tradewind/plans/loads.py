@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind import schemas
-from tradewind.operators import maintain, validate
+from tradewind.operators import history, maintain, validate
 from tradewind.plans import jobs
 from tradewind.sources import feeds
 from tradewind.sources.database import Database, open_database
@@ -108,6 +108,13 @@ def assign_sectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return maintain.assign_sectors(*[_t(spark, tables_dir, t) for t in ("dim_stocks", "listing_catalog", "fact_sector_indices")])
 
 
+def listing_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state of each listing through all landed runs and company replies, with the period in which it held."""
+    checked = jobs.check_landed(landed(spark, tables_dir))
+    quotes = jobs.of_runs(checked.quotes, checked.runs.where("accepted"))
+    return history.listing_states(_t(spark, tables_dir, "buf_dim_stocks"), quotes, checked.company)
+
+
 # -- sync steps -------------------------------------------------------------
 
 def _batch(spark: SparkSession, tables_dir: str, fact: str, buf: str) -> tuple[DataFrame, object]:
@@ -269,3 +276,12 @@ def replay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each daily sync of the replay copied, replaced and lost, for both fact tables."""
     reports = jobs.replay_days(open_database(spark, tables_dir, _ALL), landed(spark, tables_dir))
     return reports.select("load_date", "table_name", "mark", "copied_rows", "overlap_timestamps", "replaced_rows", "lost_rows")
+
+
+def repair_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repair the price history; returns what became of every row."""
+    db = open_database(spark, tables_dir, ["fact_stock_prices", "dim_stocks"])
+    jobs.repair_prices(db)
+    kept = db.read("fact_stock_prices").withColumn("fate", F.lit(history.KEPT))
+    return kept.unionByName(db.read("quarantined_prices")).select(
+        "fact_id", "symbol", F.to_date("extracted_at").alias("trade_date"), "fate")

@@ -1,16 +1,19 @@
-"""Summaries over the whole market: signal breadth, sector signals and gaps in the series."""
+"""Reports over the whole market: signal breadth, sector signals, gaps in the series, index betas and macro signals."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tradewind.operators import comovement, staging
 from tradewind.plans import transform
 from tradewind.sources.tables import scan_table
 
 SIGNALS = ("STRONG_BUY", "STRONG_SELL", "BULLISH_HOLD", "BEARISH_HOLD", "NEUTRAL")
 #: Order of a listing's rows within a day; rows without a sector come first.
 SERIES_ORDER = ("extracted_at", "fact_id", "sector_extracted_at", "sector_id")
+#: The indices that stand in for the exchange rate and, once a month, the interest rate.
+EXCHANGE_RATE_INDEX, INTEREST_RATE_INDEX = "Broad Market Index", "Top Thirty Index"
 
 
 def breadth(mart: DataFrame) -> DataFrame:
@@ -57,3 +60,20 @@ def series_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.lag("date").over(series).alias("previous_date"))
             .where("day - before > 1").withColumn("day", F.explode(F.sequence(F.col("before") + 1, F.col("day") - 1))))
     return gaps.join(days, "day").select("symbol", F.col("date").alias("missing_date"), "previous_date", "next_date")
+
+
+def index_betas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Beta and correlation of every listing with every index, to fill missing betas and sectors."""
+    prices, indices = staging.dedupe_daily_snapshots(
+        staging.stage_prices(scan_table(spark, tables_dir, "fact_stock_prices")),
+        staging.stage_sectors(scan_table(spark, tables_dir, "fact_sector_indices")))
+    return comovement.index_betas(prices, indices)
+
+
+def macro_filtered_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trade signals, held back where the exchange or interest rate known on their date speaks against them."""
+    indices = scan_table(spark, tables_dir, "fact_sector_indices")
+    exchange = comovement.daily_observations(indices, EXCHANGE_RATE_INDEX)
+    interest = comovement.first_of_month(comovement.daily_observations(indices, INTEREST_RATE_INDEX))
+    return comovement.macro_filtered(transform.build_signals(spark, tables_dir), exchange, interest).select(
+        "stock_symbol", "trade_date", "algorithmic_signal", "exchange_rate", "interest_rate", "macro_signal")

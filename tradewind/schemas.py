@@ -78,6 +78,9 @@ REJECTED_RECORDS = T.StructType([
     T.StructField("errors", T.ArrayType(T.StringType())),
 ])
 
+# Price rows that a repair took out of the history, and why.
+QUARANTINED_PRICES = T.StructType([*STOCK_PRICES.fields, T.StructField("fate", T.StringType())])
+
 # What each sync did to each fact table.
 SYNC_REPORTS = T.StructType([
     T.StructField("synced_at", T.TimestampNTZType()),
@@ -105,6 +108,7 @@ TABLES = {
     "earlier_sector_indices": SECTOR_INDICES,
     "streamed_days": STREAMED_DAYS,
     "rejected_records": REJECTED_RECORDS,
+    "quarantined_prices": QUARANTINED_PRICES,
     "sync_reports": SYNC_REPORTS,
 }
 
