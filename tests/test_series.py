@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
+from contextlib import redirect_stdout
+from io import StringIO
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -64,3 +67,25 @@ def test_metrics_with_small_chunks_match(spark, sf001):
     big = metrics.stock_metrics(prices, sectors, dim).select(*cols)
     small = metrics.stock_metrics(prices, sectors, dim, chunk_rows=97).select(*cols)
     assert big.exceptAll(small).isEmpty() and small.exceptAll(big).isEmpty()
+
+
+def test_rows_are_dealt_out_once(spark):
+    df = _rows(spark)
+    got = series.series_windows(df, ["k"], [F.col("ts"), F.col("id")], F.date_trunc("minute", "ts"), _compute,
+                                lookback=49, lookahead=1)
+    text = StringIO()
+    with redirect_stdout(text):
+        got.explain("formatted")
+    dealt = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", text.getvalue())
+    assert len([columns for columns in dealt if re.search(r"\bx#", columns)]) == 1
+
+
+def test_long_buckets_and_short_chunks_keep_their_neighbours(spark):
+    # Made-up series of buckets with 1 to 90 rows, cut every 40 rows, so that halos cross whole chunks.
+    sizes = [39, 90, 1, 1, 60, 2, 41, 1, 5]
+    rows = [("A", b, 100 * b + i, float((7 * b + i) % 11)) for b, size in enumerate(sizes) for i in range(size)]
+    df = spark.createDataFrame(rows, "k string, ts int, id long, x double")
+    want = _compute(df, Window.partitionBy("k").orderBy("id")).select("id", "s5", "a50", "prev", "next").collect()
+    got = series.series_windows(df, ["k"], [F.col("id")], F.col("ts"), _compute, lookback=49, lookahead=1, chunk_rows=40)
+    assert sorted(r[series.POS] for r in got.collect()) == list(range(len(rows)))
+    assert sorted(map(repr, got.select("id", "s5", "a50", "prev", "next").collect())) == sorted(map(repr, want))

@@ -33,9 +33,14 @@ METRIC_COLUMNS = [
     "turnover_to_mcap_ratio",
 ]
 
+# The change and date of the row that follows in the series.
+NEXT_COLUMNS = ["next_change_pct", "next_trade_date"]
+
 # Kept beside the metric columns in the stored table: series tie-breakers, the
-# row's place in its series and the exact outcomes of the two signal tests.
-HIDDEN_COLUMNS = ["extracted_at", "sector_extracted_at", "series_position", "close_vs_sma_20", "volume_surges"]
+# row's place in its series, the exact outcomes of the two signal tests, the next
+# row's change and whether the windows of a row after the series reach back to this one.
+HIDDEN_COLUMNS = ["extracted_at", "sector_extracted_at", "series_position", "close_vs_sma_20", "volume_surges",
+                  *NEXT_COLUMNS, "series_tail"]
 
 # The columns that the base rows have before any metric is computed.
 BASE_COLUMNS = METRIC_COLUMNS[:METRIC_COLUMNS.index("prev_close_val")] + ["extracted_at", "sector_extracted_at"]
@@ -89,6 +94,9 @@ def _windowed(df: DataFrame, w: Window) -> DataFrame:
         "vn": F.count("trade_volume").over(running),
     }
     run = df.select("*", F.lag("last_price").over(w).alias("prev_close_val"),
+                    F.lead("daily_change_pct").over(w).alias("next_change_pct"),
+                    F.lead("trade_date").over(w).alias("next_trade_date"),
+                    F.lead(series.POS, LONGEST_WINDOW - 1).over(w).isNull().alias("series_tail"),
                     *[c.alias(f"_run_{k}") for k, c in sums.items()])
 
     def last(name: str, rows: int) -> Column:
@@ -110,7 +118,7 @@ def compute_metrics(base: DataFrame, chunk_rows: int = series.DEFAULT_CHUNK_ROWS
     """All metric columns of ``METRIC_COLUMNS`` plus ``HIDDEN_COLUMNS``."""
     rolled = series.series_windows(
         base, ["stock_symbol"], series_order(), series_bucket(), _windowed,
-        lookback=LONGEST_WINDOW - 1, chunk_rows=chunk_rows)
+        lookback=LONGEST_WINDOW - 1, lookahead=LONGEST_WINDOW - 1, chunk_rows=chunk_rows)
     sma_20_num = (F.col("last_price") * 100).cast("long") * F.col("_n20")
     close_vs = (F.when(sma_20_num > F.col("_s20"), F.lit(1))
                 .when(sma_20_num < F.col("_s20"), F.lit(-1))
@@ -143,9 +151,7 @@ def compute_metrics(base: DataFrame, chunk_rows: int = series.DEFAULT_CHUNK_ROWS
 
 def series_tails(stored: DataFrame) -> DataFrame:
     """The last base rows of each series, as many as the windows of a following row reach back."""
-    ends = stored.groupBy(F.col("stock_symbol").alias("_symbol")).agg(F.max("series_position").alias("_end"))
-    near = F.col("series_position") > F.col("_end") - (LONGEST_WINDOW - 1)
-    return stored.join(ends, F.col("stock_symbol").eqNullSafe(F.col("_symbol"))).where(near).select(*BASE_COLUMNS)
+    return stored.where("series_tail").select(*BASE_COLUMNS)
 
 
 def stock_metrics(prices: DataFrame, sectors: DataFrame, dim: DataFrame, *, dedupe: bool = False,

@@ -34,9 +34,12 @@ def _lead(df: DataFrame, w: Window) -> DataFrame:
 def next_day_target(signals: DataFrame, chunk_rows: int = series.DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Add ``target``, the next row's daily change in the symbol's series, and its date.
 
+    Rows of a metrics table carry their next row's values already. Other
     ``signals`` must carry the series keys (fact and sector ids and
     extraction times). Computed on all rows, before any is dropped.
     """
+    if set(metrics.NEXT_COLUMNS) <= set(signals.columns):
+        return signals.withColumnsRenamed(dict(zip(metrics.NEXT_COLUMNS, ("target", "target_date"))))
     return series.series_windows(signals, ["stock_symbol"], metrics.series_order(), metrics.series_bucket(),
                                  _lead, lookback=0, lookahead=1, chunk_rows=chunk_rows).drop(series.POS)
 

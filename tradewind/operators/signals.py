@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +22,8 @@ SIGNAL_COLUMNS = [
 SERIES_KEY_COLUMNS = ["fact_id", "sector_id", "extracted_at", "sector_extracted_at"]
 
 
-def investment_signals(metrics: DataFrame, keep_series_keys: bool = True) -> DataFrame:
-    """The 20-column signal mart of every metrics row (all dates)."""
+def investment_signals(metrics: DataFrame, keep_series_keys: bool = True, keep: Sequence[str] = ()) -> DataFrame:
+    """The 20-column signal mart of every metrics row (all dates), with the metrics columns named in ``keep``."""
     cols = [
         *[F.col(c) for c in SIGNAL_COLUMNS[:10]],
         ind.trend_momentum_ratio("sma_5", "sma_20").alias("trend_momentum_ratio"),
@@ -33,7 +34,7 @@ def investment_signals(metrics: DataFrame, keep_series_keys: bool = True) -> Dat
     ]
     if keep_series_keys:
         cols += [F.col(c) for c in SERIES_KEY_COLUMNS]
-    return metrics.select(*cols)
+    return metrics.select(*cols, *keep)
 
 
 def mart_columns(signals: DataFrame) -> DataFrame:

@@ -65,9 +65,9 @@ class FeatureSets:
 
 
 def labelled_signals(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, transform.SignalTables]:
-    """The stored signal mart (with series keys) and each row's next-day target."""
+    """The signals just built (with series keys) and each row's next-day target."""
     out = transform.build_signal_tables(spark, tables_dir)
-    return ml.next_day_target(transform.read_signals(spark, out)), out
+    return ml.next_day_target(transform.read_built_signals(spark, out)), out
 
 
 # -- pieces -----------------------------------------------------------------

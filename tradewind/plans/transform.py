@@ -11,14 +11,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.functions import indicators as ind
 from tradewind.operators import joins, metrics, signals, staging
 from tradewind.session import new_work_dir
 from tradewind.sources.database import Database, open_database
-from tradewind.sources.tables import scan_table, stored, table_exists
+from tradewind.sources.tables import COMPRESSION, scan_table, stored, table_exists
 
 DEFAULT_AFTER = dt.date(2026, 4, 7)
 
@@ -196,8 +196,8 @@ def write_signal_tables(spark: SparkSession, prices: DataFrame, sectors: DataFra
     """Stage as views, then write the metrics table and the mart, each replaced whole.
 
     The mart is computed from the written metrics table, so the windows run
-    once. The mart is partitioned by trade date, so an incremental build
-    rewrites only the dates it recomputes.
+    once. The mart is partitioned by month: rows go from the metrics table straight
+    to their month, and an update rewrites only the months of its dates.
     """
     staging.stage_prices(prices).createOrReplaceTempView("stg_stock_prices")
     staging.stage_sectors(sectors).createOrReplaceTempView("stg_sector_indices")
@@ -206,16 +206,23 @@ def write_signal_tables(spark: SparkSession, prices: DataFrame, sectors: DataFra
     if dedupe:
         staged_p, staged_s = staging.dedupe_daily_snapshots(staged_p, staged_s)
     base = joins.join_sector_day(joins.join_stock_dimension(staged_p, dim), staged_s)
-    metrics.compute_metrics(base).write.mode("overwrite").parquet(out.metrics)
+    metrics.compute_metrics(base).write.mode("overwrite").option("compression", COMPRESSION).parquet(out.metrics)
     computed = spark.read.parquet(out.metrics)
-    # Range-partitioned by date first, so each task writes few date folders
-    # (and a busy date is still split across tasks by symbol).
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (signals.investment_signals(computed).repartitionByRange(parts, "trade_date", "stock_symbol")
-     .write.mode("overwrite").partitionBy("trade_date").parquet(out.signals))
+    by_month(signals.investment_signals(computed)).parquet(out.signals)
     write_tails(computed, out)
 
 
+def month_of(date: str) -> Column:
+    """The month of a date column as a number, for example 202604."""
+    return F.year(date) * 100 + F.month(date)
+
+
+def by_month(rows: DataFrame) -> DataFrameWriter:
+    """A writer that replaces signal rows, kept in a folder for each month."""
+    return rows.withColumn("month", month_of("trade_date")).write.mode("overwrite").option(
+        "compression", COMPRESSION).partitionBy("month")
+
+
 def write_tails(computed: DataFrame, out: SignalTables) -> None:
     """Keep the last rows of each series under the last date that they cover, for the next update."""
     last = computed.agg(F.max("trade_date")).first()[0]
@@ -239,6 +246,11 @@ def read_signals(spark: SparkSession, out: SignalTables) -> DataFrame:
     return df.select(*signals.SIGNAL_COLUMNS, *signals.SERIES_KEY_COLUMNS)
 
 
+def read_built_signals(spark: SparkSession, out: SignalTables) -> DataFrame:
+    """The mart as the latest whole build made it, with its series keys and each row's next change."""
+    return signals.investment_signals(spark.read.parquet(out.metrics), keep=metrics.NEXT_COLUMNS)
+
+
 def build_signal_tables(spark: SparkSession, tables_dir: str, dedupe: bool = False) -> SignalTables:
     out = SignalTables(new_work_dir(spark, "signals"))
     prices, sectors, dim = _warehouse(spark, tables_dir)
@@ -289,7 +301,7 @@ def updated_metrics(prices: DataFrame, sectors: DataFrame, dim: DataFrame, tails
 
 def update_signals_after(spark: SparkSession, prices: DataFrame, sectors: DataFrame, dim: DataFrame,
                          out: SignalTables, after: dt.date) -> None:
-    """Replace only the signal table's dates after ``after`` (dynamic partition overwrite).
+    """Replace only the signal table's dates after ``after``.
 
     The table must be up to date through ``after``. A rerun reads the same kept rows and
     writes the same dates.
@@ -301,9 +313,16 @@ def update_signals_after(spark: SparkSession, prices: DataFrame, sectors: DataFr
 
 
 def write_signal_dates(rows: DataFrame, out: SignalTables) -> None:
-    """Put ``rows`` in place of the dates that they fall on; other dates stay."""
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("trade_date").parquet(out.signals))
+    """Put ``rows`` in place of the dates that they fall on; other dates stay.
+
+    The months of these dates are written anew with the other rows that they hold.
+    """
+    dates = [r[0] for r in rows.select("trade_date").distinct().collect()]
+    if dates:
+        spark, months = rows.sparkSession, sorted({d.year * 100 + d.month for d in dates})
+        kept = spark.read.parquet(out.signals).where(F.col("month").isin(months) & ~F.col("trade_date").isin(dates))
+        whole = stored(rows.unionByName(kept.select(*rows.columns)), "changed-months")
+        by_month(whole).option("partitionOverwriteMode", "dynamic").parquet(out.signals)
 
 
 def incremental_signals(spark: SparkSession, tables_dir: str, after: dt.date = DEFAULT_AFTER) -> DataFrame:

@@ -13,6 +13,10 @@ from tradewind import schemas
 from tradewind.session import new_work_dir
 
 
+#: Tables written by the jobs hold many doubles, which this codec keeps smaller than Parquet's default does.
+COMPRESSION = "zstd"
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -26,7 +30,7 @@ def scan_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a new folder of the shared work area and read it back, so that it is computed once."""
     path = new_work_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("compression", COMPRESSION).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
