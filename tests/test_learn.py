@@ -56,3 +56,11 @@ def test_scaling_on_train_centres_train_rows(spark, sf0001):
     for i in range(4):
         values = [r["features"][i] for r in train]
         assert sum(values) / len(values) == pytest.approx(0, abs=1e-9)
+
+
+def test_each_feature_row_is_stored_once(spark, sf0001):
+    sets, counts = learn.write_feature_sets(spark, sf0001)
+    whole = spark.read.parquet(sets.full)
+    for name, path in (("train", sets.train), ("test", sets.test)):
+        part = spark.read.parquet(path)
+        assert part.count() == counts[name] and set(part.inputFiles()) < set(whole.inputFiles())
