@@ -89,3 +89,10 @@ def test_long_buckets_and_short_chunks_keep_their_neighbours(spark):
     got = series.series_windows(df, ["k"], [F.col("id")], F.col("ts"), _compute, lookback=49, lookahead=1, chunk_rows=40)
     assert sorted(r[series.POS] for r in got.collect()) == list(range(len(rows)))
     assert sorted(map(repr, got.select("id", "s5", "a50", "prev", "next").collect())) == sorted(map(repr, want))
+
+
+def test_long_series_are_cut_by_default(spark):
+    # A task holds a chunk several times over, with 40 and more columns: a quarter of a million rows are too many.
+    rows = spark.range(250_000).select(F.lit("A").alias("k"), F.expr("id div 60").alias("_series_bucket"))
+    chunks = series.chunk_bounds(rows, ["k"], 49, 49, series.DEFAULT_CHUNK_ROWS).collect()
+    assert sorted(c[series.CHUNK] for c in chunks) == [0, 1, 2]

@@ -29,7 +29,8 @@ _BUCKET = "_series_bucket"
 _FROM = "_series_from"
 _START = "_series_start"
 
-DEFAULT_CHUNK_ROWS = 1_000_000
+#: Spark holds a chunk in memory once for each group of window columns, so chunks are kept far below a task's share.
+DEFAULT_CHUNK_ROWS = 100_000
 
 
 def _same(keys: Sequence[str], names: Sequence[str]) -> Column:
