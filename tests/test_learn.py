@@ -64,3 +64,14 @@ def test_each_feature_row_is_stored_once(spark, sf0001):
     for name, path in (("train", sets.train), ("test", sets.test)):
         part = spark.read.parquet(path)
         assert part.count() == counts[name] and set(part.inputFiles()) < set(whole.inputFiles())
+
+
+def test_training_writes_only_the_model(spark):
+    from pathlib import Path
+    from pyspark.ml.linalg import Vectors
+    from tradewind.operators import ml
+    rows = spark.createDataFrame([(Vectors.dense([float(i % 7)]), float(i % 5)) for i in range(50)], ["features", "target"])
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = folder.stat().st_mtime_ns
+    ml.train_gbt(rows, max_iter=12, depth=2)
+    assert folder.stat().st_mtime_ns == before
