@@ -102,3 +102,9 @@ def test_drift_is_one_when_a_day_lies_above_all_train_values(spark):
     assert [(r["trade_date"].day, r["train_rows"], r["day_rows"], r["distance"]) for r in found] == [
         (7, 2, 1, 1.0), (8, 2, 2, 0.0), (9, 2, 2, 0.5)]
     assert drift.feature_drift(labelled, dt.date(2026, 4, 1)).isEmpty()
+
+
+def test_rows_that_share_a_value_are_counted_together(spark):
+    rows = spark.createDataFrame([("a", 1.0, 2), ("a", 1.0, 3), ("a", 1.001, 4), ("a", 2.0, 1)], "of string, value double, n bigint")
+    found = drift.running_counts(rows, "n", ["of"], ("below", "up_to")).orderBy("value", "n").select("below", "up_to")
+    assert [tuple(r) for r in found.collect()] == [(0, 5), (0, 5), (5, 9), (9, 10)]

@@ -11,20 +11,22 @@ from tradewind.operators import ml
 from tradewind.sources.tables import stored
 
 
-def running_counts(counts: DataFrame, keys: list[str], names: tuple[str, str]) -> DataFrame:
-    """Add how many rows lie below each ``value`` and how many up to it, within ``keys``.
+def running_counts(counts: DataFrame, number: str, keys: list[str], names: tuple[str, str]) -> DataFrame:
+    """Add the sum of ``number`` over the rows below each ``value`` and over those up to it, within ``keys``.
 
-    ``counts`` has one row per value with its number ``n``. Counts are summed first over
-    hundredths and then inside each, so that no task orders all values of a feature.
+    Rows may share a value. Sums are taken first over hundredths and then inside each, so that no
+    task orders all values of a feature.
     """
     rows = counts.withColumn("_hundredth", F.floor(F.col("value") * 100))
     earlier = Window.partitionBy(*keys).orderBy("_hundredth").rowsBetween(Window.unboundedPreceding, -1)
-    starts = rows.groupBy(*keys, "_hundredth").agg(F.sum("n").alias("_n")).select(
+    starts = rows.groupBy(*keys, "_hundredth").agg(F.sum(number).alias("_n")).select(
         *keys, "_hundredth", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
-    inside = Window.partitionBy(*keys, "_hundredth").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    inside = Window.partitionBy(*keys, "_hundredth").orderBy("value")
     below, up_to = names
-    return (rows.join(starts, [*keys, "_hundredth"]).withColumn(up_to, F.col("_start") + F.sum("n").over(inside))
-            .withColumn(below, F.col(up_to) - F.col("n")).drop("_hundredth", "_start", "n"))
+    return (rows.join(starts, [*keys, "_hundredth"])
+            .withColumn(up_to, F.col("_start") + F.sum(number).over(inside.rangeBetween(Window.unboundedPreceding, Window.currentRow)))
+            .withColumn(below, F.col(up_to) - F.sum(number).over(inside.rangeBetween(Window.currentRow, Window.currentRow)))
+            .drop("_hundredth", "_start"))
 
 
 def feature_drift(labelled: DataFrame, cutoff: dt.date) -> DataFrame:
@@ -39,13 +41,12 @@ def feature_drift(labelled: DataFrame, cutoff: dt.date) -> DataFrame:
     each = F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.round(f, 6).alias("value")) for f in ml.FEATURES]))
     counts = stored(rows.select(F.when(later, F.col("trade_date")).alias("day"), each.alias("of"))
                     .groupBy("day", "of.feature", "of.value").agg(F.count("*").alias("n")), "feature-counts")
-    of_day = counts.where("day is not null")
-    # Values seen only on later days take part with no train rows, so that each finds its place.
-    trained = counts.groupBy("feature", "value").agg(F.sum(F.when(F.col("day").isNull(), F.col("n")).otherwise(0)).alias("n"))
+    # Rows of later days take part with no train rows, so that each value finds its place among those of the train rows.
+    trained = counts.withColumn("train_n", F.when(F.col("day").isNull(), F.col("n")).otherwise(0))
+    of_day = running_counts(trained, "train_n", ["feature"], ("train_below", "train_up_to")).where("day is not null").drop("train_n")
     train_rows = counts.where("day is null").groupBy("feature").agg(F.sum("n").alias("train_rows"))
-    day_rows = of_day.groupBy("feature", "day").agg(F.sum("n").alias("day_rows"))
-    placed = (running_counts(of_day, ["feature", "day"], ("day_below", "day_up_to"))
-              .join(running_counts(trained, ["feature"], ("train_below", "train_up_to")), ["feature", "value"])
+    day_rows = counts.where("day is not null").groupBy("feature", "day").agg(F.sum("n").alias("day_rows"))
+    placed = (running_counts(stored(of_day, "placed-values"), "n", ["feature", "day"], ("day_below", "day_up_to"))
               .join(train_rows, "feature").join(day_rows, ["feature", "day"]))
     gaps = [F.abs(F.col(f"train_{side}") / F.col("train_rows") - F.col(f"day_{side}") / F.col("day_rows"))
             for side in ("below", "up_to")]
