@@ -75,3 +75,11 @@ def test_training_writes_only_the_model(spark):
     before = folder.stat().st_mtime_ns
     ml.train_gbt(rows, max_iter=12, depth=2)
     assert folder.stat().st_mtime_ns == before
+
+
+def test_measuring_the_mean_stores_no_signals_again(spark, sf0001, monkeypatch):
+    store, made = learn.store_feature_sets, []
+    monkeypatch.setattr(learn, "store_feature_sets", lambda *a, **k: made.append(store(*a, **k)) or made[-1])
+    learn.baseline_rmse(spark, sf0001)
+    columns = spark.read.parquet(made[0][0].full).columns
+    assert {"target", "features", "split"} < set(columns) and "sma_50" not in columns
