@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from tradewind.sources import tables
+from tradewind.sources.database import open_database
 
 
 def test_rows_go_to_their_folders_without_a_sort(spark):
@@ -27,3 +28,11 @@ def test_folders_are_replaced_whole_or_only_where_changed(spark, tmp_path):
     tables.write_folders(spark.range(5).selectExpr("id", "id as part"), "part", path)
     assert spark.read.parquet(path).count() == 5
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == setting
+
+
+def test_a_small_table_of_known_size_is_broadcast(spark, sf0001):
+    db = open_database(spark, sf0001, ["dim_stocks"])
+    db.measure(["dim_stocks"])
+    joined = spark.range(9).selectExpr("cast(id as string) as symbol").join(db.read("dim_stocks"), "symbol", "left")
+    joined.createOrReplaceTempView("joined")
+    assert "BroadcastHashJoin" in spark.sql("explain select * from joined").first()[0]
