@@ -50,3 +50,11 @@ def test_order_signals_order(spark, sf001):
     for (d1, s1), (d2, s2) in zip(keys, keys[1:]):
         if d1 == d2:
             assert s2 is None or (s1 is not None and s1 <= s2)
+
+
+def test_order_signals_sorts_before_deriving(spark, sf0001):
+    T.order_signals(spark, sf0001).createOrReplaceTempView("ordered_signals")
+    plan = spark.sql("explain select * from ordered_signals").first()[0]
+    moved = plan[plan.index("Exchange rangepartitioning"):]
+    assert "rolling_volatility_20d" in moved
+    assert not any(name in moved for name in ("trend_momentum_ratio", "algorithmic_signal", "market_cap_segment"))

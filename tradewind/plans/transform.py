@@ -269,8 +269,14 @@ def build_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def order_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The signal mart, newest date first, then by symbol."""
-    return signals.order_signals(build_signals(spark, tables_dir))
+    """The signal mart, newest date first, then by symbol.
+
+    The stored metrics rows are sorted and their signals worked out afterwards, since the sort then
+    moves less of each row.
+    """
+    out = build_signal_tables(spark, tables_dir)
+    ordered = signals.order_signals(spark.read.parquet(out.metrics))
+    return signals.investment_signals(ordered, keep_series_keys=False)
 
 
 def latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
