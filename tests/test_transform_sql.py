@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same
+from tables import dim_row, price_row, write_tables
 from tradewind.plans import transform as T
 from tradewind.plans import transform_sql as S
 
@@ -52,8 +53,13 @@ def test_order_signals_order(spark, sf001):
             assert s2 is None or (s1 is not None and s1 <= s2)
 
 
-def test_order_signals_sorts_before_deriving(spark, sf0001):
-    T.order_signals(spark, sf0001).createOrReplaceTempView("ordered_signals")
+def test_order_signals_sorts_before_deriving(spark):
+    prices = [price_row(i, symbol, day, 100 + i, 100, 110, 90, 500, 1.5)
+              for i, (symbol, day) in enumerate([("B", "03-02"), (None, "03-03"), ("B", "03-03"), ("A", "03-03")])]
+    T.order_signals(spark, write_tables(spark, {"dim_stocks": [dim_row("A")], "fact_stock_prices": prices})
+                    ).createOrReplaceTempView("ordered_signals")
+    rows = spark.table("ordered_signals").collect()
+    assert [(r["trade_date"].day, r["stock_symbol"]) for r in rows] == [(3, "A"), (3, "B"), (3, None), (2, "B")]
     plan = spark.sql("explain select * from ordered_signals").first()[0]
     moved = plan[plan.index("Exchange rangepartitioning"):]
     assert "rolling_volatility_20d" in moved
